@@ -174,18 +174,24 @@ def author_engagement(posts: DataFrame) -> DataFrame:
         )
         .groupBy("id")
         .agg(
+            # Greatest likes first; remaining ties broken by the other counters,
+            # author and retweet flag, so the chosen copy is repeatable.
             F.max(
                 F.struct(
+                    *[
+                        F.coalesce(F.col(f"public_metrics.{c}"), F.lit(-1)).alias(f"_{c}")
+                        for c in ("like_count", "quote_count", "reply_count", "retweet_count")
+                    ],
+                    F.col("author_id"),
+                    F.col("is_retweet"),
                     F.col("public_metrics.like_count").alias("likes"),
                     F.col("public_metrics.quote_count").alias("quotes"),
                     F.col("public_metrics.reply_count").alias("replies"),
                     F.col("public_metrics.retweet_count").alias("retweets"),
-                    F.col("author_id"),
-                    F.col("is_retweet"),
                 )
             ).alias("_p")
         )
-        .select("id", "_p.*")
+        .select("id", "_p.author_id", "_p.is_retweet", "_p.likes", "_p.quotes", "_p.replies", "_p.retweets")
     )
     return per_post.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("posts"),

@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators import analytics, counts, dedup, dimensions, graph, profiles, rankings, references, rules, search, sketches
+from skein.operators import analytics, classifiers, counts, dedup, dimensions, graph, profiles, rankings, references, rules, search, sketches
 from skein import schemas
+from skein.plans import batch, maintenance
 from skein.plans.clean import CLEAN_COLUMNS, clean_from_tables
+from skein.sinks import files
+from skein.sinks.tables import FolderTarget
 from skein.session import run_folder
 from skein.sources import read_table, read_topic_files, table_path
 from skein.sources.topic import stream_files
@@ -514,3 +517,105 @@ def read_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_rule_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = landing.landing_posts(read_table(spark, tables_dir, "landing_files"))
     return landing.rule_tag_counts(posts, read_table(spark, tables_dir, "filter_rules"))
+
+
+# Scheduled runs and maintenance
+
+
+def batch_post_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled run: replace all fifteen post report tables; rows per table."""
+    run = run_folder(spark, "batch_post_reports")
+    target = FolderTarget(f"{run}/reports")
+    tables = batch.run_post_reports(_clean(spark, tables_dir), target, f"{run}/clean_posts")
+    return batch.table_sizes(spark, target, list(tables))
+
+
+def user_video_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled run: replace the user metrics and video tables; rows per table."""
+    run = run_folder(spark, "user_video_reports")
+    target = FolderTarget(f"{run}/reports")
+    tables = batch.run_user_video_reports(_users(spark, tables_dir), _media(spark, tables_dir), target)
+    return batch.table_sizes(spark, target, tables)
+
+
+def compact_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean posts rewritten as JSON files of 60 to 80 MB, read back."""
+    run = run_folder(spark, "compact_clean_posts")
+    clean = _clean(spark, tables_dir)
+    staged = batch.materialize(clean, f"{run}/clean_posts")
+    files.compact_json(staged, f"{run}/compacted")
+    return spark.read.schema(staged.schema).json(f"{run}/compacted").select(*CLEAN_COLUMNS)
+
+
+def publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean posts in a store partitioned by UTC creation date, exposed as view ``posts``."""
+    run = run_folder(spark, "publish_posts")
+    stored = files.publish_posts(_clean(spark, tables_dir), f"{run}/posts", view="posts")
+    return stored.select("id", "last_modified", "author_id", "created_at", "username", "name", "created_date")
+
+
+def upsert_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the clean table from older copies, merge newer ones twice (the replay is a no-op)."""
+    run = run_folder(spark, "upsert_clean_posts")
+    raw = _raw(spark, tables_dir)
+    users = _users(spark, tables_dir)
+    cut = maintenance.median_version(raw)
+    version = dedup.with_numeric_version(raw)
+    older = version.where(F.col(dedup.VERSION) <= cut).drop(dedup.KEY, dedup.VERSION)
+    newer = version.where(F.col(dedup.VERSION) > cut).drop(dedup.KEY, dedup.VERSION)
+    path = f"{run}/clean_posts"
+    maintenance.init_clean_table(maintenance.clean_with_latest(older, users), path)
+    for attempt in range(2):
+        maintenance.merge_clean(spark, path, newer, users, "increment-1", f"{run}/staging-{attempt}")
+    merged = maintenance.read_clean_table(spark, path)
+    return merged.select("id", "last_modified", "author_id", "public_metrics")
+
+
+def upsert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users from the first half of the side-object files, then the second half merged in."""
+    run = run_folder(spark, "upsert_users")
+    includes = _includes(spark, tables_dir)
+    # The boundary is the page id at position n // 2 of the sorted ids: a range
+    # sort of the page ids alone, then a limit.
+    pages = includes.select("page_id")
+    half = pages.count() // 2
+    boundary = pages.orderBy("page_id").limit(half).agg(F.max("page_id")).first()[0] if half else None
+    in_first = F.col("page_id") <= F.lit(boundary) if boundary is not None else F.lit(False)
+    first_half = includes.where(in_first)
+    second_half = includes.where(~in_first)
+    path = f"{run}/users"
+    maintenance.merge_users(spark, path, first_half, 1, f"{run}/staging-1")
+    maintenance.merge_users(spark, path, second_half, 2, f"{run}/staging-2")
+    users = spark.read.parquet(path)
+    return users.select(
+        "id", "username", F.col("public_metrics.followers_count").alias("followers_count"), F.col("batch").cast("int")
+    )
+
+
+# Classifiers
+
+# Language codes the language identifier learns and predicts.
+LANGUAGES = ["en", "es", "sr", "pt", "ja", "de", "fr", "tr", "it", "in", "ar"]
+
+
+def _one_per_post(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    clean = _clean(spark, tables_dir)
+    return clean.groupBy("id").agg(F.min(F.struct(*[F.col(c) for c in columns])).alias("_p")).select("id", "_p.*")
+
+
+def language_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every clean post predicted from its text."""
+    posts = _one_per_post(spark, tables_dir, ["text", "lang"])
+    return classifiers.language_identifier(posts, LANGUAGES)
+
+
+def sensitive_post_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Possibly-sensitive flag predicted from text, hashtags and attachments."""
+    posts = _one_per_post(spark, tables_dir, ["text", "possibly_sensitive", "entities", "attachments"])
+    return classifiers.sensitive_classifier(posts)
+
+
+def topic_domain_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A context-annotation domain predicted for every clean post that has none."""
+    posts = _one_per_post(spark, tables_dir, ["text", "context_annotations"])
+    return classifiers.topic_domain_classifier(posts)
