@@ -15,13 +15,32 @@ from pyspark.sql import functions as F
 from skein import schemas
 
 # User attributes kept in the dimension: all but the withholding details.
-USER_ATTRIBUTES = [c for c in schemas.USER_COLUMNS if c not in ("id", "withheld")]
+# The copy kept is the least by these attributes in this order; username and
+# name lead, so the author names of the kept copy are simply the least
+# (username, name) pair, which the author join computes from two leaves only.
+USER_ATTRIBUTES = ["username", "name"] + [
+    c for c in schemas.USER_COLUMNS if c not in ("id", "withheld", "username", "name")
+]
 USER_DIMENSION_COLUMNS = ["id", *USER_ATTRIBUTES]
 
 
 def unnest(df: DataFrame, array_column: str) -> DataFrame:
-    """One row per struct element of an array column; null or empty arrays give none."""
-    return df.select(F.inline(F.col(array_column)))
+    """One row per struct element of an array column; null or empty arrays give none.
+
+    ``explode`` followed by field access (rather than ``inline``) lets the
+    optimizer prune the nested fields a report never reads out of the scan.
+    A null element gives a row of nulls, as ``inline`` does.
+    """
+    fields = df.schema[array_column].dataType.elementType.fieldNames()
+    exploded = df.select(F.explode(F.col(array_column)).alias("_e"))
+    return exploded.select(*[F.col("_e")[f].alias(f) for f in fields])
+
+
+def unnest_fields(df: DataFrame, array_column: str, fields: list[str]) -> DataFrame:
+    """Like ``unnest`` but reading only ``fields`` of each element from storage."""
+    zipped = F.arrays_zip(*[F.col(f"{array_column}.{f}").alias(f) for f in fields])
+    exploded = df.select(F.explode(zipped).alias("_e"))
+    return exploded.select(*[F.col("_e")[f].alias(f) for f in fields])
 
 
 def one_copy_per_id(objects: DataFrame, attributes: list[str], key: str = "id") -> DataFrame:
@@ -59,6 +78,12 @@ def extract_places(includes: DataFrame, places_column: str = "places") -> DataFr
     )
 
 
+def author_names(includes: DataFrame, users_column: str = "users") -> DataFrame:
+    """(id, username, name) of each user as in ``extract_users``, from three leaves."""
+    users = unnest_fields(includes.select(users_column), users_column, ["id", "username", "name"])
+    return one_copy_per_id(users, ["username", "name"])
+
+
 def attach_author(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Add the author's ``username`` and ``name``; posts without a known author are dropped.
 

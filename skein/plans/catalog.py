@@ -179,7 +179,8 @@ def geo_points_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.validate_raw_posts(_raw(spark, tables_dir), _users(spark, tables_dir))
+    user_ids = _includes(spark, tables_dir).select(F.explode("users.id").alias("id"))
+    return profiles.validate_raw_posts(_raw(spark, tables_dir), user_ids)
 
 
 def post_metric_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,10 +287,10 @@ def reply_thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expand_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     includes = _includes(spark, tables_dir)
     clean = _clean(spark, tables_dir)
-    user_ids = dimensions.unnest(includes.select("users"), "users").select("id")
-    media_keys = dimensions.unnest(includes.select("media"), "media").select("media_key")
-    place_ids = dimensions.unnest(includes.select("places"), "places").select("id")
-    post_ids = clean.select("id").unionByName(dimensions.unnest(includes.select("tweets"), "tweets").select("id"))
+    user_ids = includes.select(F.explode("users.id").alias("id"))
+    media_keys = includes.select(F.explode("media.media_key").alias("media_key"))
+    place_ids = includes.select(F.explode("places.id").alias("id"))
+    post_ids = clean.select("id").unionByName(includes.select(F.explode("tweets.id").alias("id")))
     return references.expand_references(clean, user_ids, media_keys, place_ids, post_ids)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skein.operators.dedup import latest_version
-from skein.operators.dimensions import attach_author, extract_users
+from skein.operators.dimensions import attach_author, author_names
 
 CLEAN_COLUMNS = ["id", "last_modified", "author_id", "created_at", "lang", "text", "username", "name"]
 
@@ -21,5 +21,5 @@ def clean_posts(raw: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def clean_from_tables(raw: DataFrame, includes: DataFrame) -> DataFrame:
-    """Clean posts with the user dimension built from the same side objects."""
-    return clean_posts(raw, extract_users(includes))
+    """Clean posts with author names taken from the same side objects."""
+    return clean_posts(raw, author_names(includes))

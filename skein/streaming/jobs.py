@@ -211,8 +211,8 @@ _SEEN = StructType().add("seen", "boolean")
 
 
 def _first_delivery(key, batches, state: GroupState):
-    frames = [b for b in batches]
-    if state.exists:
+    frames = [b for b in batches if len(b)]
+    if state.exists or not frames:
         return
     rows = pd.concat(frames, ignore_index=True)
     first = rows.sort_values(["timestamp", "partition", "offset"], kind="mergesort").head(1)
