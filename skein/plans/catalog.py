@@ -565,7 +565,7 @@ def upsert_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     older = version.where(F.col(dedup.VERSION) <= cut).drop(dedup.KEY, dedup.VERSION)
     newer = version.where(F.col(dedup.VERSION) > cut).drop(dedup.KEY, dedup.VERSION)
     path = f"{run}/clean_posts"
-    maintenance.init_clean_table(maintenance.clean_with_latest(older, users), path)
+    maintenance.init_clean_table(older, users, path)
     for attempt in range(2):
         maintenance.merge_clean(spark, path, newer, users, "increment-1", f"{run}/staging-{attempt}")
     merged = maintenance.read_clean_table(spark, path)

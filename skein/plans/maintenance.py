@@ -13,12 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators.dedup import KEY, VERSION, latest_version, with_numeric_version
-from skein.operators.dimensions import attach_author, extract_users
+from skein.operators.dimensions import extract_users
 from skein.session import path_exists
 
 BUCKETS = 64
 BUCKET = "bucket"
 INCREMENT = "increment"
+# Rows whose newest copy names no known author are kept with this flag false:
+# they hold the post's newest version so an older copy can never revive it.
+HAS_AUTHOR = "has_author"
+
+
+def with_author_flag(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """Posts with author username and name when known, and whether it is known."""
+    authors = users.select(F.col("id").alias("_aid"), F.col("username"), F.col("name"))
+    joined = posts.join(authors, posts["author_id"] == authors["_aid"], "left")
+    return joined.select(
+        *[posts[c] for c in posts.columns],
+        authors["username"],
+        authors["name"],
+        authors["_aid"].isNotNull().alias(HAS_AUTHOR),
+    )
 
 
 def bucket_of(key: str, buckets: int = BUCKETS):
@@ -42,10 +57,11 @@ def _touched(stored: DataFrame, buckets: DataFrame) -> DataFrame:
     return stored.join(buckets, BUCKET, "left_semi")
 
 
-def init_clean_table(clean: DataFrame, path: str, increment: str = "base") -> None:
-    """Store clean posts as the first version of the table."""
+def init_clean_table(raw: DataFrame, users: DataFrame, path: str, increment: str = "base") -> None:
+    """Store the newest copies of ``raw`` as the first version of the clean table."""
     (
-        clean.withColumn(INCREMENT, F.lit(increment))
+        with_author_flag(latest_version(raw), users)
+        .withColumn(INCREMENT, F.lit(increment))
         .withColumn(BUCKET, bucket_of("id"))
         .repartition(BUCKET)
         .write.mode("overwrite")
@@ -58,8 +74,8 @@ def merge_clean(spark: SparkSession, path: str, increment_raw: DataFrame, users:
     """Merge newly landed raw copies into the clean table at ``path``.
 
     Per post id, the rows at the greatest numeric version across stored and
-    incoming rows win (ties kept); incoming winners get their author attached
-    and are dropped when it is unknown. Rows from an earlier attempt of the
+    incoming rows win (ties kept); incoming winners get their author attached,
+    and winners without a known author are kept only as version holders. Rows from an earlier attempt of the
     same ``increment`` are removed first, so replaying an increment is a no-op.
     """
     incoming = with_numeric_version(increment_raw).withColumn(BUCKET, bucket_of("id"))
@@ -75,7 +91,7 @@ def merge_clean(spark: SparkSession, path: str, increment_raw: DataFrame, users:
     keep_stored = stored_v.join(newest, [KEY, VERSION], "left_semi").drop(KEY, VERSION)
     winners = incoming.join(newest, [KEY, VERSION], "left_semi").drop(KEY, VERSION, BUCKET)
     keep_incoming = (
-        attach_author(winners, users).withColumn(INCREMENT, F.lit(increment)).withColumn(BUCKET, bucket_of("id"))
+        with_author_flag(winners, users).withColumn(INCREMENT, F.lit(increment)).withColumn(BUCKET, bucket_of("id"))
     )
     merged = keep_stored.unionByName(keep_incoming.select(*keep_stored.columns))
     # One empty marker row per touched bucket, so a bucket whose posts all
@@ -85,8 +101,8 @@ def merge_clean(spark: SparkSession, path: str, increment_raw: DataFrame, users:
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored clean posts, without bucket markers."""
-    return spark.read.parquet(path).where(F.col("id").isNotNull())
+    """The stored clean posts, without bucket markers or author-less versions."""
+    return spark.read.parquet(path).where(F.col(HAS_AUTHOR)).drop(HAS_AUTHOR)
 
 
 def init_users(users: DataFrame, path: str, batch: int) -> None:
@@ -117,7 +133,3 @@ def median_version(raw: DataFrame, accuracy: int = 10_000) -> float:
     """Approximate median numeric version of the readable raw copies."""
     v = with_numeric_version(raw.select("id", "last_modified"))
     return float(v.agg(F.percentile_approx(VERSION, 0.5, accuracy)).first()[0])
-
-
-def clean_with_latest(raw: DataFrame, users: DataFrame) -> DataFrame:
-    return attach_author(latest_version(raw), users)
