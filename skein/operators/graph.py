@@ -27,7 +27,7 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     max_iterations: int = 200,
 ) -> DataFrame:
     """Stationary weighted PageRank; rank mass of nodes without out-edges is spread evenly.
@@ -50,22 +50,22 @@ def pagerank(
         .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
         .repartition("id")
     )
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iterations):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
             share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
+        updated = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
         new = ranks.join(contrib, "id", "left").select(
-            "id",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-            F.abs(F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0)) - F.col("rank")).alias("delta"),
+            "id", "has_out", updated.alias("rank"), F.abs(updated - F.col("rank")).alias("delta")
         )
         new = _checkpoint(new)
-        change = new.agg(F.sum("delta")).first()[0] or 0.0
+        # One pass gives both the change and the next round's dangling mass.
+        stats = new.agg(F.sum("delta"), F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
+        change, dangling = stats[0] or 0.0, stats[1] or 0.0
         ranks = new.drop("delta")
         if change < tolerance:
             break

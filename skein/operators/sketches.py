@@ -1,9 +1,8 @@
 """Approximate reports with stated error bounds.
 
 Distinct counts use mergeable HyperLogLog sketches: Apache DataSketches HLL
-(``hll_sketch_agg``) per group, which stays small for the many small groups and
-reaches a relative standard error of about 0.4% at lgK=16, and Spark's HLL++
-for a single global count. Quantiles use Spark's Greenwald-Khanna
+(``hll_sketch_agg``), which stays small for the many small groups and reaches
+a relative standard error of about 0.4% at lgK=16. Quantiles use Spark's Greenwald-Khanna
 ``percentile_approx``. Sketches are combined map-side, so a hot group never
 ships its raw values through the shuffle.
 """
@@ -54,12 +53,12 @@ def approx_like_quantiles(posts: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def approx_distinct_profile(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_profile(raw: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Exact row count; estimated distinct ids and texts (null counts as one value)."""
 
     def estimate(c: str):
         has_null = F.max(F.col(c).isNull().cast("long"))
-        return F.approx_count_distinct(c, rsd) + has_null
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)) + has_null
 
     return raw.agg(
         F.count(F.lit(1)).alias("rows"),

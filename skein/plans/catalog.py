@@ -576,11 +576,7 @@ def upsert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users from the first half of the side-object files, then the second half merged in."""
     run = run_folder(spark, "upsert_users")
     includes = _includes(spark, tables_dir)
-    # The boundary is the page id at position n // 2 of the sorted ids: a range
-    # sort of the page ids alone, then a limit.
-    pages = includes.select("page_id")
-    half = pages.count() // 2
-    boundary = pages.orderBy("page_id").limit(half).agg(F.max("page_id")).first()[0] if half else None
+    boundary = maintenance.middle_key(includes.select("page_id"), "page_id", f"{run}/page_ids")
     in_first = F.col("page_id") <= F.lit(boundary) if boundary is not None else F.lit(False)
     first_half = includes.where(in_first)
     second_half = includes.where(~in_first)

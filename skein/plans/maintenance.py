@@ -133,3 +133,27 @@ def median_version(raw: DataFrame, accuracy: int = 10_000) -> float:
     """Approximate median numeric version of the readable raw copies."""
     v = with_numeric_version(raw.select("id", "last_modified"))
     return float(v.agg(F.percentile_approx(VERSION, 0.5, accuracy)).first()[0])
+
+
+def middle_key(keys: DataFrame, key: str, stage: str, ranges: int = 64) -> str | None:
+    """The key at position n // 2 of the sorted distinct keys (None when n < 2).
+
+    Keys are range-partitioned and staged; only the per-range counts come to
+    the driver, and only the one range holding the middle position is sorted
+    to find it, so no task ever holds more than one range.
+    """
+    ranged = keys.select(key).distinct().repartitionByRange(ranges, key).withColumn("_range", F.spark_partition_id())
+    ranged.write.mode("overwrite").parquet(stage)
+    staged = keys.sparkSession.read.parquet(stage)
+    sizes = sorted((r["_range"], r["n"]) for r in staged.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).collect())
+    half = sum(n for _, n in sizes) // 2
+    if half == 0:
+        return None
+    seen = 0
+    for part, n in sizes:
+        if seen + n >= half:
+            within = half - seen
+            ordered = staged.where(F.col("_range") == part).orderBy(key).limit(within)
+            return ordered.agg(F.max(key)).first()[0]
+        seen += n
+    return None
