@@ -327,6 +327,59 @@ SELECT ref_id AS id,
 FROM refs GROUP BY ref_id
 """
 
+TOP_LIKED_POSTS_PER_DAY = CLEAN_POSTS_CTE + """
+, per_post AS (
+    SELECT id, max(public_metrics.like_count) AS like_count,
+        arg_max(created_at, coalesce(public_metrics.like_count, -1)) AS created_at
+    FROM clean GROUP BY id
+),
+dated AS (
+    SELECT id, like_count, CAST(TRY_CAST(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day
+    FROM per_post WHERE like_count IS NOT NULL
+)
+SELECT day, rank::INTEGER AS rank, id, like_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY day ORDER BY like_count DESC, TRY_CAST(id AS BIGINT), id) AS rank
+    FROM dated
+) WHERE rank <= 10
+"""
+
+HASHTAG_FIRST_SEEN = CLEAN_POSTS_CTE + """
+, tagged AS (
+    SELECT id, TRY_CAST(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS ts, h.tag AS tag
+    FROM (SELECT id, created_at, unnest(entities.hashtags) AS h FROM clean)
+),
+firsts AS (SELECT tag, min(ts) AS first_at FROM tagged GROUP BY tag)
+SELECT f.tag, f.first_at,
+    (SELECT t.id FROM tagged t WHERE t.tag IS NOT DISTINCT FROM f.tag AND t.ts = f.first_at
+     ORDER BY TRY_CAST(t.id AS BIGINT), t.id LIMIT 1) AS first_id,
+    (SELECT count(DISTINCT t.id) FROM tagged t WHERE t.tag IS NOT DISTINCT FROM f.tag)::BIGINT AS posts
+FROM firsts f
+"""
+
+EXPAND_REFERENCES = CLEAN_POSTS_CTE + """
+, pointers AS (
+    SELECT DISTINCT id, relation, target_id, kind FROM (
+        SELECT id, 'author' AS relation, author_id AS target_id, 'user' AS kind FROM clean
+        UNION ALL SELECT id, 'mention', m.id, 'user' FROM (SELECT id, unnest(entities.mentions) AS m FROM clean)
+        UNION ALL SELECT id, 'reply_user', in_reply_to_user_id, 'user' FROM clean
+        UNION ALL SELECT id, 'media', k, 'media' FROM (SELECT id, unnest(attachments.media_keys) AS k FROM clean)
+        UNION ALL SELECT id, 'place', clean.geo.place_id, 'place' FROM clean
+        UNION ALL SELECT id, r."type", r.id, 'post' FROM (SELECT id, unnest(referenced_tweets) AS r FROM clean)
+    ) WHERE target_id IS NOT NULL
+),
+known AS (
+    SELECT DISTINCT kind, target_id FROM (
+        SELECT 'user' AS kind, u.id AS target_id FROM (SELECT unnest(users) AS u FROM page_includes)
+        UNION ALL SELECT 'media', m.media_key FROM (SELECT unnest(media) AS m FROM page_includes)
+        UNION ALL SELECT 'place', p.id FROM (SELECT unnest(places) AS p FROM page_includes)
+        UNION ALL SELECT 'post', t.id FROM (SELECT unnest(tweets) AS t FROM page_includes)
+        UNION ALL SELECT 'post', id FROM clean
+    ) WHERE target_id IS NOT NULL
+)
+SELECT p.id, p.relation, p.target_id, (k.target_id IS NOT NULL) AS found
+FROM pointers p LEFT JOIN known k ON p.kind = k.kind AND p.target_id = k.target_id
+"""
+
 BY_NAME = {
     "clean_posts": CLEAN_POSTS,
     "hashtag_report": HASHTAG_REPORT,
@@ -365,4 +418,7 @@ BY_NAME = {
     "validate_search_pages": VALIDATE_SEARCH_PAGES,
     "author_engagement": AUTHOR_ENGAGEMENT,
     "retweet_cascades": RETWEET_CASCADES,
+    "top_liked_posts_per_day": TOP_LIKED_POSTS_PER_DAY,
+    "hashtag_first_seen": HASHTAG_FIRST_SEEN,
+    "expand_references": EXPAND_REFERENCES,
 }

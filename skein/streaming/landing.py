@@ -34,7 +34,7 @@ def landing_messages(files: DataFrame) -> DataFrame:
 
 
 def landing_posts(files: DataFrame) -> DataFrame:
-    """The contract view of landing posts: path, id, author_id, text, created_at, tags."""
+    """Landing posts as published downstream: path, id, author_id, text, created_at, tags."""
     return landing_messages(files).select("path", "id", "author_id", "text", "created_at", "tags")
 
 

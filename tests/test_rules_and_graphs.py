@@ -42,7 +42,7 @@ def test_whole_word_any_case(spark):
         ],
     )
     r = _rules(spark, [("r1", "sport", "sport", ["sport"], None, False, False)])
-    media = spark.createDataFrame([], schemas.MEDIA_STRUCT[7:-1].replace(":", ""))
+    media = spark.createDataFrame([], "media_key string, type string")
     got = sorted(row.id for row in rules.match_rules(posts, r, media).collect())
     assert got == ["1", "2", "5"]
 
