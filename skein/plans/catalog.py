@@ -448,7 +448,7 @@ def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_enrich_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    users = _users(spark, tables_dir)
+    users = dimensions.author_names(_includes(spark, tables_dir))
     return _appended(spark, tables_dir, "stream_enrich_authors", lambda posts: jobs.enrich_authors(posts, users))
 
 

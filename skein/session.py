@@ -19,18 +19,18 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set for local runs if absent."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise ValueError(
                 f"{_CHECKPOINT_KEY} is not set: name a folder on shared storage that "
                 "all executors can reach"
             )
-        root = tempfile.mkdtemp(prefix="skein-checkpoints-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="skein-checkpoints-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
