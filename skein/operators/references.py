@@ -21,25 +21,24 @@ def expand_references(
     join on (kind, target), against the distinct union of known targets.
     """
 
-    def refs(kind: str, relation, target) -> DataFrame:
-        return posts.select(
-            "id", relation.alias("relation"), target.alias("target_id"), F.lit(kind).alias("kind")
-        )
-
-    mentions = posts.select("id", F.explode("entities.mentions.id").alias("t"))
-    media = posts.select("id", F.explode("attachments.media_keys").alias("t"))
-    referenced = posts.select("id", F.explode("referenced_tweets").alias("r"))
+    def pointer(relation, target, kind: str):
+        return F.struct(relation.alias("relation"), target.alias("target_id"), F.lit(kind).alias("kind"))
+
+    def each(array_col: str, make):
+        return F.transform(F.coalesce(F.col(array_col), F.array()), make)
+
+    # Every pointer of a post in one array, exploded once: one pass over posts.
+    all_pointers = F.concat(
+        F.array(pointer(F.lit("author"), F.col("author_id"), "user")),
+        each("entities.mentions", lambda m: pointer(F.lit("mention"), m["id"], "user")),
+        F.array(pointer(F.lit("reply_user"), F.col("in_reply_to_user_id"), "user")),
+        each("attachments.media_keys", lambda k: pointer(F.lit("media"), k, "media")),
+        F.array(pointer(F.lit("place"), F.col("geo.place_id"), "place")),
+        each("referenced_tweets", lambda r: pointer(r["type"], r["id"], "post")),
+    )
     pointers = (
-        refs("user", F.lit("author"), F.col("author_id"))
-        .unionByName(mentions.select("id", F.lit("mention").alias("relation"), F.col("t").alias("target_id"), F.lit("user").alias("kind")))
-        .unionByName(refs("user", F.lit("reply_user"), F.col("in_reply_to_user_id")))
-        .unionByName(media.select("id", F.lit("media").alias("relation"), F.col("t").alias("target_id"), F.lit("media").alias("kind")))
-        .unionByName(refs("place", F.lit("place"), F.col("geo.place_id")))
-        .unionByName(
-            referenced.select(
-                "id", F.col("r.type").alias("relation"), F.col("r.id").alias("target_id"), F.lit("post").alias("kind")
-            )
-        )
+        posts.select("id", F.explode(all_pointers).alias("p"))
+        .select("id", "p.relation", "p.target_id", "p.kind")
         .where(F.col("target_id").isNotNull())
         .distinct()
     )
