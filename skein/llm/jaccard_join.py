@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.batches import groups
-from skein.llm.words import mix, pieces, shingles_of, words_of
+from skein.llm.words import mix, pieces, shingles_in_pieces, shingles_of, words_of
 from skein.operators.graph import connected_components
 from skein.session import checkpoint_root
 
@@ -32,7 +32,7 @@ RECALL = 0.999
 
 #: A block of a cluster has about this many classes and words; a task compares two blocks.
 BLOCK_CLASSES = 1_000
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 
 
 def prefix_length(similarity: float, trees: int, longest: int, recall: float) -> int:
@@ -71,9 +71,7 @@ def _signatures(texts: pa.Array, size: int, trees: int, length: int) -> pa.Struc
 
 def _alike(texts: pa.Array, left: np.ndarray, right: np.ndarray, size: int, least: float) -> np.ndarray:
     """For each text of ``left`` and of ``right`` (positions), whether their similarity reaches ``least``."""
-    words = words_of(texts)
-    hashes, bounds = shingles_of(words.hashes, words.bounds, size)
-    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    hashes, owner = shingles_in_pieces(texts, size)
     _, codes = np.unique(hashes, return_inverse=True)
     order = np.argsort(codes, kind="stable")
     codes, owner = codes[order], owner[order]

@@ -145,3 +145,15 @@ def counts_per_text(marked: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """How many True values of ``marked`` lie between each two neighbouring edges."""
     running = np.concatenate(([0], np.cumsum(marked, dtype=np.int64)))
     return running[edges[1:]] - running[edges[:-1]]
+
+
+def shingles_in_pieces(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all texts and the text of each, hashed piece by piece to save memory."""
+    hashes, owners, begin = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for piece in pieces(texts):
+        words = words_of(piece)
+        found, bounds = shingles_of(words.hashes, words.bounds, size)
+        hashes.append(found)
+        owners.append(np.repeat(np.arange(begin, begin + len(piece)), np.diff(bounds)))
+        begin += len(piece)
+    return np.concatenate(hashes), np.concatenate(owners)
