@@ -142,12 +142,11 @@ def find_items(
     shingle_words: int = SHINGLE_WORDS,
     recall: float = RECALL,
 ) -> DataFrame:
-    """Which documents contain which items: ``doc_id``, ``text_hash`` and a list ``items``.
+    """Which documents contain which items: ``doc_id``, ``text_hash``, ``item_id`` and ``share``.
 
     ``items`` has ``item_id`` and ``text``. An item is found if the document has at least
-    this share of its distinct word shingles. The list holds ``item_id`` and ``share``,
-    ordered by id; documents without items have no row. Null and empty texts, of either
-    kind, match nothing; an item of fewer than ``shingle_words`` words matches only a text
+    this share of its distinct word shingles. Null and empty texts, of either kind, match
+    nothing; an item of fewer than ``shingle_words`` words matches only a text
     that consists of the same words. Items are read in passes of a fixed number.
     """
     numbered = (
@@ -171,8 +170,8 @@ def find_items(
             return pa.array(lists, pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())])))
 
         return documents.select(
-            "doc_id", F.xxhash64("text").alias("text_hash"), F.array_sort(contained("text")).alias("items")
-        ).where(F.size("items") > 0)
+            "doc_id", F.xxhash64("text").alias("text_hash"), F.inline(contained("text"))
+        )
 
     for row in numbered.toLocalIterator():
         rows.append((row["item_id"], row["text"]))

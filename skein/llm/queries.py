@@ -40,7 +40,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontaminate.find_items(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     )
-    return found.select("doc_id", F.inline("items"))
+    return found.select("doc_id", "item_id", "share")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
