@@ -27,6 +27,9 @@ WORDS = (
 #: Words whose ids a task keeps; they are dropped all at once when there are more.
 KEPT_WORDS = 400_000
 
+#: Bytes up to which searching all pairs of a word again is faster than a heap.
+SHORT_WORD = 100
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The ranks in a file of lines ``<base64 of the bytes> <rank>``, read on the driver."""
@@ -39,6 +42,26 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of a word: the neighbours of the lowest common rank are merged first, from the left."""
     if word in ranks:
         return [ranks[word]]
+    return _merge_short(word, ranks) if len(word) <= SHORT_WORD else _merge_long(word, ranks)
+
+
+def _merge_short(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    none = len(ranks) + 1_000_000
+    pieces = [word[i : i + 1] for i in range(len(word))]
+    pairs = [ranks.get(word[i : i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (lowest := min(pairs)) < none:
+        at = pairs.index(lowest)
+        pieces[at] += pieces.pop(at + 1)
+        del pairs[at]
+        if at < len(pairs):
+            pairs[at] = ranks.get(pieces[at] + pieces[at + 1], none)
+        if at:
+            pairs[at - 1] = ranks.get(pieces[at - 1] + pieces[at], none)
+    return [ranks[piece] for piece in pieces]
+
+
+def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same in n log n steps."""
     # A linked list of pieces, and a heap of the pairs that may be merged.
     pieces: list[bytes | None] = [word[i : i + 1] for i in range(len(word))]
     after = list(range(1, len(word) + 1))
@@ -84,6 +107,21 @@ class WordIds(dict):
         return ids
 
 
+class IdBytes(dict):
+    """What runs of ids, as WordIds writes them, decode to: the joined pieces."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self.pieces = {str(rank): piece for piece, rank in ranks.items()}
+
+    def __missing__(self, ids: str) -> bytes:
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        decoded = b"".join(self.pieces[i] for i in ids.split(" ") if i)
+        self[ids] = decoded
+        return decoded
+
+
 def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     """The ids of a text as decimal numbers joined by spaces; null and empty texts have none."""
 
@@ -121,16 +159,15 @@ def token_digests(text: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, known = regex.compile(WORDS).findall, WordIds(ranks)
-        pieces = {str(rank): piece for piece, rank in ranks.items()} | {"": b""}
+        split, known, bytes_of = regex.compile(WORDS).findall, WordIds(ranks), IdBytes(ranks)
         for texts in batches:
             counts, hashes, decoded = [], [], []
             for value in texts:
-                ids = " ".join(map(known.__getitem__, split(value.as_py() or "")))
-                each = ids.split(" ")
-                counts.append(len(each) if ids else 0)
+                words = list(map(known.__getitem__, split(value.as_py() or "")))
+                ids = " ".join(words)
+                counts.append(ids.count(" ") + 1 if ids else 0)
                 hashes.append(hashlib.sha256(ids.encode()).hexdigest())
-                decoded.append(hashlib.sha256(b"".join(map(pieces.__getitem__, each))).hexdigest())
+                decoded.append(hashlib.sha256(b"".join(map(bytes_of.__getitem__, words))).hexdigest())
             yield pa.StructArray.from_arrays(
                 [pa.array(counts, pa.int64()), pa.array(hashes, pa.string()), pa.array(decoded, pa.string())],
                 names=["n_tokens", "ids_sha256", "decoded_sha256"],

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +37,16 @@ _RATE = 0.1
 _PENALTY = 1e-3
 
 
-def features_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct feature buckets of each text, and their bounds per text."""
-    letters = texts.cast(pa.string())
-    words = words_of(_letters_only(letters))
+def features_of(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct feature buckets of each text, of the ``wanted`` ones only, and their bounds per text."""
+    words = words_of(_letters_only(texts.cast(pa.string())))
     owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    stems = _stem_hashes(words.data, words.starts, words.ends)
-    hashes = np.concatenate([words.hashes, stems])
-    keys = (np.tile(owner, 2) * BUCKETS) + (hashes % np.uint64(BUCKETS)).astype(np.int64)
-    keys = np.unique(keys)
+    found = []
+    for hashes in (words.hashes, _stem_hashes(words.data, words.starts, words.ends)):
+        buckets = (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
+        chosen = slice(None) if wanted is None else wanted.take(buckets)
+        found.append(owner[chosen] * BUCKETS + buckets[chosen])
+    keys = np.unique(np.concatenate(found))
     return (keys % BUCKETS).astype(np.int32), np.searchsorted(keys, np.arange(len(texts) + 1) * BUCKETS)
 
 
@@ -63,12 +65,11 @@ def _letters_only(texts: pa.Array) -> pa.Array:
 
 
 def _stem_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    padded = np.append(data, np.zeros(STEM_BYTES, np.uint8))
-    stems = np.zeros(len(starts), dtype=np.uint64)
-    for step in range(STEM_BYTES):
-        byte = np.where(starts + step < ends, padded[starts + step], 0)
-        stems = stems * np.uint64(257) + byte.astype(np.uint64)
-    return mix(stems + np.uint64(2**60))
+    """Hashes of the first STEM_BYTES bytes of each word, or of all if it is shorter."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_bytes = np.ndarray(len(data), dtype="<u8", buffer=padded, strides=(1,))
+    masks = np.array([256**n - 1 for n in range(STEM_BYTES + 1)], dtype=np.uint64)
+    return mix(eight_bytes[starts] & masks[np.minimum(ends - starts, STEM_BYTES)])
 
 
 @dataclass
@@ -88,8 +89,13 @@ class LinearModel:
 def _telling_words(buckets: np.ndarray, bounds: np.ndarray, marked: np.ndarray) -> np.ndarray:
     """Buckets that are in marked texts far more, or far less, often than chance explains."""
     share = marked.mean() if len(marked) else 0.0
-    seen = np.bincount(buckets, minlength=BUCKETS)
-    hits = np.bincount(buckets, weights=np.repeat(marked, np.diff(bounds)), minlength=BUCKETS)
+    seen, hits = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for begin in range(0, len(marked), 1_000):  # in parts, to save memory
+        part = slice(begin, begin + 1_000)
+        edges = bounds[begin : begin + 1_001]
+        held = buckets[edges[0] : edges[-1]]
+        seen += np.bincount(held, minlength=BUCKETS)
+        hits += np.bincount(held[np.repeat(marked[part] > 0, np.diff(edges))], minlength=BUCKETS)
     spread = np.sqrt(np.maximum(seen, 1) * max(share * (1 - share), 1e-9))
     return np.flatnonzero((seen >= LEAST_SEEN) & (np.abs(hits - seen * share) > LEAST_DEVIATION * spread))
 
@@ -99,11 +105,11 @@ def fit_linear(
 ) -> LinearModel:
     """Logistic regression on the telling words, by full gradient steps with a rate per weight (Adam)."""
     known = _telling_words(buckets, bounds, marked)
-    code = np.full(BUCKETS, -1)
+    code = np.full(BUCKETS, -1, dtype=np.int32)
     code[known] = np.arange(len(known))
     codes = code[buckets]
-    bounds = np.concatenate(([0], np.cumsum(codes >= 0)))[bounds]
-    codes = codes[codes >= 0]
+    at = np.flatnonzero(codes >= 0)
+    bounds, codes = np.searchsorted(at, bounds), codes[at]
     counts = np.diff(bounds)
     width = len(known) + earlier.shape[1] + 1
     weights, mean, square = np.zeros(width), np.zeros(width), np.zeros(width)
@@ -139,7 +145,8 @@ class ClassifierChain:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """A row for each text and a column for each category."""
-        buckets, bounds = features_of(texts)
+        weighted = np.any([model.words != 0 for model in self.models], axis=0)
+        buckets, bounds = features_of(texts, weighted)
         found = np.zeros((len(texts), 0))
         for model in self.models:
             found = np.column_stack([found, model.probabilities(buckets, bounds, found)])
@@ -211,10 +218,11 @@ def learn_toxicity(
         .select(*categories, buckets_of("text").alias("buckets"))
         .toArrow()
     )
-    lists = rows["buckets"].combine_chunks()
-    buckets = lists.flatten().to_numpy()
-    bounds = np.concatenate(([0], np.cumsum([len(x) for x in lists.to_numpy(zero_copy_only=False)])))
+    sizes = pc.list_value_length(rows["buckets"]).to_numpy()
+    bounds = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    buckets = np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in rows["buckets"].chunks)])
     marked = np.column_stack([rows[c].to_numpy() for c in categories]) if len(rows) else np.zeros((0, len(categories)))
+    del rows
     return fit_chain(buckets, bounds, marked, categories)
 
 
