@@ -121,7 +121,7 @@ def shingles_of(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.n
     for step in range(size):
         rolled *= _SHINGLE_FACTOR
         reached = hashes[step:]
-        rolled[: n - step] += np.where(left[: n - step] > step, reached, np.uint64(0))
+        rolled[: len(reached)] += np.where(left[: len(reached)] > step, reached, np.uint64(0))
     kept = whole | (short & (left == np.repeat(counts, counts)))
     per_text = np.where(counts >= size, counts - size + 1, (counts > 0).astype(np.int64))
     return mix(rolled[kept]), np.concatenate(([0], np.cumsum(per_text)))
