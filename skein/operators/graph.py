@@ -1,7 +1,7 @@
 """Iterative graph jobs over post and mention relations.
 
-Each algorithm keeps its state as a DataFrame and runs a bounded number of
-join/aggregate rounds. State is checkpointed every round to the session's
+Each algorithm keeps its state as a DataFrame and runs join/aggregate rounds until
+it has converged. State is checkpointed every round to the session's
 reliable checkpoint folder, which cuts the lineage (plans stay small) and lets a
 round that loses an executor recompute from the last checkpoint instead of from
 the raw input. The only values brought to the driver are per-round scalars for
@@ -28,7 +28,6 @@ def pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_iterations: int = 200,
 ) -> DataFrame:
     """Stationary weighted PageRank; rank mass of nodes without out-edges is spread evenly.
 
@@ -51,7 +50,7 @@ def pagerank(
         .repartition("id")
     )
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    while True:
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
             share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
@@ -72,7 +71,7 @@ def pagerank(
     return ranks.select("id", "rank")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Undirected connected components; a component is named by its smallest id.
 
     Alternates the large-star and small-star rounds of Kiveris et al.,
@@ -90,7 +89,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     ).distinct()
     e = _checkpoint(e)
     signature = None
-    for _ in range(max_rounds):
+    while True:
         e = _checkpoint(_small_star(_large_star(e)))
         stats = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         current = (stats[0], stats[1])
@@ -131,7 +130,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def chain_depth(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_depth(parents: DataFrame) -> DataFrame:
     """Depth and root of every node of a forest given (id, parent) with unique ids.
 
     Pointer jumping: each round replaces a node's pointer by its pointer's
@@ -148,7 +147,7 @@ def chain_depth(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
     )
     remaining = state.where(F.col("root").isNull()).count()
-    for _ in range(max_rounds):
+    while True:
         if remaining == 0:
             break
         target = state.select(
