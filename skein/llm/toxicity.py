@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.words import mix, pieces, words_of
+from skein.llm.words import mix, pieces, utf8, words_of
 
 #: Labelled documents that the models are fitted on at most.
 MOST_LABELLED = 20_000
@@ -39,7 +39,7 @@ _PENALTY = 1e-3
 
 def features_of(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct feature buckets of each text, of the ``wanted`` ones only, and their bounds per text."""
-    words = words_of(_letters_only(texts.cast(pa.string())))
+    words = words_of(_letters_only(texts))
     owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
     found = []
     for hashes in (words.hashes, _stem_hashes(words.data, words.starts, words.ends)):
@@ -56,12 +56,9 @@ def _letters_only(texts: pa.Array) -> pa.Array:
     for byte in range(128):
         char = chr(byte)
         table[byte] = ord(char.lower()) if char.isalpha() else 32
-    texts = texts.fill_null("")
-    _, offsets, data = texts.buffers()
-    if data is None:
-        return texts
-    plain = pa.py_buffer(table.take(np.frombuffer(data, dtype=np.uint8)))
-    return pa.Array.from_buffers(pa.string(), len(texts), [None, offsets, plain], offset=texts.offset)
+    data, edges = utf8(texts)  # of this slice only
+    buffers = pa.py_buffer(np.ascontiguousarray(edges)), pa.py_buffer(table.take(data))
+    return pa.LargeStringArray.from_buffers(len(texts), *buffers)
 
 
 def _stem_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
