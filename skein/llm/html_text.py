@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.url_rules import url_host
+from skein.session import run_folder
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -214,7 +215,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     White space in a block is one space, and blocks are parted by an empty line. The text
     of a null or empty page, or of one without running text, is empty. Pages whose url is
-    null or has no host vote together.
+    null or has no host vote together. The winning paths are stored first: with their size
+    known, Spark sends them to the pages if they are few, and sorts both sides only if not.
     """
     rows = pages.select("page_id", "url", "html", F.coalesce(url_host(F.col("url")), F.lit("")).alias("host"))
     vote = F.arrow_udf(_best_paths, "string")
@@ -226,6 +228,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "path")).alias("winner"))
         .select("host", "winner.path")
     )
+    stored = run_folder(pages.sparkSession, "page-paths")
+    winners.write.parquet(stored)
+    winners = pages.sparkSession.read.parquet(stored)
     read = F.arrow_udf(_texts, "string")
     return (
         rows.join(winners, "host", "left")
