@@ -8,8 +8,6 @@ ANSI mode on (Spark's default).
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,13 +92,14 @@ def url_host(c: ColumnOrName) -> Column:
     return F.when(host != "", F.lower(host))
 
 
-def contains_word(text: ColumnOrName, word: str) -> Column:
-    """True when ``word`` occurs in the text as a whole word, ignoring case.
+def contains_word(text: ColumnOrName, word: Column | str) -> Column:
+    """True when ``word`` (a column, or the word itself) occurs in the text as a whole word, ignoring case.
 
     A word boundary is any change between a word character and a non-word
     character, Unicode-aware, so ``sport`` matches ``Sport!`` and ``#sport``
     but not ``transport`` or ``sports``.
     """
-    literal = "\\Q" + word + "\\E" if "\\E" not in word else re.escape(word)
-    pattern = r"(?iU)(?<![\p{L}\p{N}_])" + literal + r"(?![\p{L}\p{N}_])"
-    return F.coalesce(_col(text).rlike(pattern), F.lit(False))
+    word = F.lit(word) if isinstance(word, str) else word
+    quoted = F.concat(F.lit(r"\Q"), F.replace(word, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    pattern = F.concat(F.lit(r"(?iU)(?<![\p{L}\p{N}_])"), quoted, F.lit(r"(?![\p{L}\p{N}_])"))
+    return F.coalesce(F.rlike(_col(text), pattern), F.lit(False))

@@ -1,10 +1,11 @@
 """Stream filter rules applied to posts.
 
 A rule is a set of terms that must all hold: words (whole words, any case),
-hashtags (any case), has-geo and has-images. Rules are configuration, bounded
-by the stream API's rule limit, so they are read once and compiled into one
-column expression per rule; posts are then tagged in a single pass with no
-shuffle. The only join finds posts with an attached photo.
+hashtags (any case), has-geo and has-images. Each rule is filed under one of its
+terms, and a post meets only the rules filed under a term it has; the other terms
+are then checked on the same post row. Any number of rules can be matched, and the
+work follows the likely matches, not posts times rules. Spark broadcasts the rules
+while their table is small and sorts both sides beyond that.
 """
 
 from __future__ import annotations
@@ -14,76 +15,90 @@ from pyspark.sql import functions as F
 
 from skein.functions import contains_word, parse_instant
 
-# The live stream accepts at most this many rules; more cannot be configured.
-MAX_RULES = 1000
+_BETWEEN_WORDS = r"[^\p{L}\p{N}_]+"
 
-HAS_PHOTO = "_skein_has_photo"
 
+def _terms(array: Column) -> Column:
+    """The non-null texts of an array; a null array has none."""
+    return F.coalesce(F.array_compact(array), F.array().cast("array<string>"))
 
-def load_rules(rules: DataFrame) -> list[dict]:
-    """Read the rule table into plain values, refusing an unbounded table."""
-    rows = rules.select("rule_id", "tag", "words", "hashtags", "has_geo", "has_images").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} filter rules")
-    return [r.asDict() for r in rows]
 
+def _words(text: Column) -> Column:
+    """The words of a text in one casing; the dot that lower-casing adds to an i is dropped."""
 
-def rule_predicate(rule: dict) -> Column:
-    """The AND of a rule's non-null terms; a false flag is no test."""
-    terms: list[Column] = []
-    for word in rule.get("words") or []:
-        terms.append(contains_word("text", word))
-    for tag in rule.get("hashtags") or []:
-        wanted = tag.lower()
-        terms.append(
-            F.coalesce(F.exists("entities.hashtags", lambda h: F.lower(h["tag"]) == F.lit(wanted)), F.lit(False))
-        )
-    if rule.get("has_geo"):
-        terms.append(F.col("geo.coordinates.coordinates").isNotNull() | F.col("geo.place_id").isNotNull())
-    if rule.get("has_images"):
-        terms.append(F.col(HAS_PHOTO))
-    predicate = F.lit(True)
-    for term in terms:
-        predicate = predicate & term
-    return predicate
+    def folded(word: Column) -> Column:
+        return F.replace(F.lower(F.upper(word)), F.lit("\u0307"), F.lit(""))
 
+    return _terms(F.transform(F.split(text, _BETWEEN_WORDS), folded))
 
-def with_photo_flag(posts: DataFrame, media: DataFrame, key: list[str]) -> DataFrame:
-    """Add whether any attached media key names a ``photo`` media object.
 
-    ``key`` identifies a post row (for example id, or partition and offset).
-    """
-    photos = media.where(F.col("type") == "photo").select(F.col("media_key").alias("_mk")).distinct()
-    attached = posts.select(*key, F.explode("attachments.media_keys").alias("_mk"))
-    with_photo = attached.join(photos, "_mk", "left_semi").select(*key).distinct().withColumn(HAS_PHOTO, F.lit(True))
-    return posts.join(with_photo, key, "left").withColumn(HAS_PHOTO, F.coalesce(HAS_PHOTO, F.lit(False)))
-
-
-def tag_posts(posts: DataFrame, rules: list[dict], keep: list[str]) -> DataFrame:
-    """One row per post and matching rule: ``keep`` columns, rule_id and tag."""
-    if not rules:
-        return posts.select(*keep, F.lit(None).cast("string").alias("rule_id"), F.lit(None).cast("string").alias("tag")).limit(0)
-    matches = F.array_compact(
-        F.array(
-            *[
-                F.when(rule_predicate(r), F.struct(F.lit(r["rule_id"]).alias("rule_id"), F.lit(r["tag"]).alias("tag")))
-                for r in rules
-            ]
-        )
+def _hashtags(tags: Column) -> Column:
+    return F.transform(_terms(tags), lambda tag: F.concat(F.lit("#"), F.lower(tag)))
+
+
+def _filed(rules: DataFrame) -> DataFrame:
+    """Rules with the term they are filed under: the longest word, as the rarest, if any."""
+    words = F.filter(F.flatten(F.transform(_terms(F.col("words")), _words)), lambda w: w != "")
+    longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))))
+    term = F.coalesce(
+        longest["word"],
+        F.get(_hashtags(F.col("hashtags")), 0),
+        F.when(F.col("has_images"), F.lit("has:images")),
+        F.when(F.col("has_geo"), F.lit("has:geo")),
+        F.lit(""),
     )
-    return posts.select(*keep, F.explode(matches).alias("m")).select(*keep, "m.rule_id", "m.tag")
+    return rules.select(
+        term.alias("_term"),
+        "rule_id",
+        "tag",
+        _terms(F.col("words")).alias("_rule_words"),
+        _hashtags(F.col("hashtags")).alias("_rule_hashtags"),
+        F.coalesce("has_geo", F.lit(False)).alias("_needs_geo"),
+        F.coalesce("has_images", F.lit(False)).alias("_needs_photo"),
+    )
+
 
+def tag_posts(posts: DataFrame, rules: DataFrame, media: DataFrame, keep: list[str]) -> DataFrame:
+    """Distinct ``keep`` columns, rule_id and tag for every post row and rule it satisfies.
 
-def needs_media(rules: list[dict]) -> bool:
-    return any(r.get("has_images") for r in rules)
+    All terms are checked on one row, so two copies of a post never match together
+    what neither matches alone. A null or false flag is no test, and a rule without
+    any term matches every post.
+    """
+    located = F.col("geo.coordinates.coordinates").isNotNull() | F.col("geo.place_id").isNotNull()
+    hashtags = _hashtags(F.col("entities.hashtags.tag"))
+    flags = F.array(
+        F.lit(""),
+        F.when(F.size("attachments.media_keys") > 0, F.lit("has:images")),
+        F.when(located, F.lit("has:geo")),
+    )
+    filed_under = F.array_distinct(F.concat(_words(F.col("text")), hashtags, F.array_compact(flags)))
+    likely = posts.select(
+        *keep,
+        F.col("text").alias("_text"),
+        hashtags.alias("_hashtags"),
+        located.alias("_located"),
+        F.col("attachments.media_keys").alias("_media_keys"),
+        F.explode(filed_under).alias("_term"),
+    ).join(_filed(rules), "_term")
+    matching = likely.where(
+        F.forall("_rule_words", lambda word: contains_word("_text", word))
+        & (F.size(F.array_except("_rule_hashtags", "_hashtags")) == 0)
+        & (~F.col("_needs_geo") | F.col("_located"))
+    )
+    photos = media.where(F.col("type") == "photo").select(F.col("media_key").alias("_key"), F.lit(True).alias("_photo"))
+    return (
+        matching.withColumn("_key", F.explode_outer(F.when(F.col("_needs_photo"), F.col("_media_keys"))))
+        .join(photos.distinct(), "_key", "left")
+        .where(~F.col("_needs_photo") | F.col("_photo"))
+        .select(*keep, "rule_id", "tag")
+        .distinct()
+    )
 
 
 def match_rules(posts: DataFrame, rules: DataFrame, media: DataFrame) -> DataFrame:
     """Distinct (post id, rule_id, tag) for every rule each post satisfies."""
-    compiled = load_rules(rules)
-    if needs_media(compiled):
-        posts = with_photo_flag(posts, media, ["id"])
-    return tag_posts(posts, compiled, ["id"]).distinct()
+    return tag_posts(posts, rules, media, ["id"])
 
 
 def within_days(created_at: Column, as_of: str, days: int) -> Column:

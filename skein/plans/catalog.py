@@ -44,6 +44,18 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_from_tables(_raw(spark, tables_dir), _includes(spark, tables_dir))
 
 
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once for a job that reads it several times."""
+    return batch.materialize(df, f"{run_folder(df.sparkSession, job)}/input")
+
+
+def _stored_json(df: DataFrame, job: str, files_written: int) -> DataFrame:
+    """``df`` as a table of so many JSON files, read back with its schema."""
+    path = f"{run_folder(df.sparkSession, job)}/table"
+    files.write_json_shards(df, path, files_written)
+    return df.sparkSession.read.schema(df.schema).json(path)
+
+
 # Cleaning and dimensions
 
 
@@ -64,8 +76,8 @@ def latest_post_one_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user dimension, one row per id, with the follower count of its copy."""
-    users = _users(spark, tables_dir)
+    """The user dimension, one row per id, stored as four JSON files."""
+    users = _stored_json(_users(spark, tables_dir).drop("withheld"), "extract_users", 4)
     return users.select(
         "id",
         "username",
@@ -79,13 +91,13 @@ def extract_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_media(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct media object of the side objects."""
-    return _media(spark, tables_dir)
+    """Every distinct media object of the side objects, stored as two JSON files."""
+    return _stored_json(_media(spark, tables_dir), "extract_media", 2)
 
 
 def extract_places(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per place id with names, country and number of copies."""
-    return dimensions.extract_places(_includes(spark, tables_dir))
+    """One row per place id with names, country and number of copies, stored as a table."""
+    return _stored(dimensions.extract_places(_includes(spark, tables_dir)), "extract_places")
 
 
 # Post reports
@@ -179,8 +191,9 @@ def geo_points_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw posts that cleaning can't use, with the reason, in a table of their own."""
     user_ids = _includes(spark, tables_dir).select(F.explode("users.id").alias("id"))
-    return profiles.validate_raw_posts(_raw(spark, tables_dir), user_ids)
+    return _stored(profiles.validate_raw_posts(_raw(spark, tables_dir), user_ids), "quarantined_posts")
 
 
 def post_metric_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +254,8 @@ def author_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retweet_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.retweet_cascades(_clean(spark, tables_dir))
+    posts = _clean(spark, tables_dir).select("id", "referenced_tweets")
+    return analytics.retweet_cascades(_stored(posts, "retweet_cascades"))
 
 
 def user_follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,13 +272,13 @@ def conversation_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mention_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted PageRank (damping 0.85) over the author -> mentioned-user graph."""
-    edges = analytics.mention_graph(_clean(spark, tables_dir))
+    edges = _stored(analytics.mention_graph(_clean(spark, tables_dir)), "mention_influence_rank")
     return graph.pagerank(edges, src="author_id", dst="mentioned_id", weight="edges")
 
 
 def mention_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the mention graph taken as undirected."""
-    edges = analytics.mention_graph(_clean(spark, tables_dir))
+    edges = _stored(analytics.mention_graph(_clean(spark, tables_dir)), "mention_communities")
     return graph.connected_components(edges, src="author_id", dst="mentioned_id")
 
 
@@ -273,12 +287,12 @@ def reply_thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = _clean(spark, tables_dir)
     first_reply = F.get(F.filter("referenced_tweets", lambda r: r["type"] == "replied_to"), 0)["id"]
     # One row per post id: the smallest candidate parent among its tied copies.
-    posts = clean.groupBy("id").agg(F.min(first_reply).alias("candidate"))
+    posts = _stored(clean.groupBy("id").agg(F.min(first_reply).alias("candidate")), "reply_thread_depth")
     ids = posts.select(F.col("id").alias("candidate"))
     parents = posts.join(ids.withColumn("_known", F.lit(True)), "candidate", "left").select(
         "id", F.when(F.col("_known"), F.col("candidate")).alias("parent")
     )
-    return graph.chain_depth(parents)
+    return graph.chain_depth(_stored(parents, "reply_parents"))
 
 
 # References, rules and search
@@ -286,7 +300,8 @@ def reply_thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expand_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     includes = _includes(spark, tables_dir)
-    clean = _clean(spark, tables_dir)
+    pointing = ["author_id", "entities", "in_reply_to_user_id", "attachments", "geo", "referenced_tweets"]
+    clean = _stored(_clean(spark, tables_dir).select("id", *pointing), "expand_references")
     user_ids = includes.select(F.explode("users.id").alias("id"))
     media_keys = includes.select(F.explode("media.media_key").alias("media_key"))
     place_ids = includes.select(F.explode("places.id").alias("id"))
@@ -319,7 +334,11 @@ def search_recent(spark: SparkSession, tables_dir: str, as_of: str = "2026-03-30
 
 
 def split_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    copies = search.split_posts(_pages(spark, tables_dir))
+    """Search responses split into the two tables that cleaning starts from."""
+    pages = _pages(spark, tables_dir)
+    run = run_folder(spark, "split_search_pages")
+    search.split_includes(pages).write.parquet(f"{run}/page_includes.parquet")
+    copies = batch.materialize(search.split_posts(pages), f"{run}/raw_posts.parquet")
     return copies.select("response_id", "id", "text", "author_id", "created_at", "last_modified")
 
 
@@ -448,20 +467,21 @@ def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_enrich_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    users = dimensions.author_names(_includes(spark, tables_dir))
+    users = _stored(dimensions.author_names(_includes(spark, tables_dir)), "author_names")
     return _appended(spark, tables_dir, "stream_enrich_authors", lambda posts: jobs.enrich_authors(posts, users))
 
 
 def stream_rule_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    compiled = rules.load_rules(read_table(spark, tables_dir, "filter_rules"))
-    media = dimensions.unnest(_includes(spark, tables_dir).select("media"), "media")
+    filter_rules = read_table(spark, tables_dir, "filter_rules")
+    media = dimensions.unnest_fields(_includes(spark, tables_dir).select("media"), "media", ["media_key", "type"])
+    media = _stored(media.distinct(), "media_types")
     return _appended(
-        spark, tables_dir, "stream_rule_matches", lambda posts: jobs.rule_matches(posts, compiled, media)
+        spark, tables_dir, "stream_rule_matches", lambda posts: jobs.rule_matches(posts, filter_rules, media)
     )
 
 
 def stream_hashtag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running totals kept in stream state; the table holds each tag's latest total."""
+    """Running totals kept in stream state; the table holds one row per tag."""
     run = run_folder(spark, "stream_hashtag_totals")
     jobs.hashtag_totals(_records(spark, tables_dir), f"{run}/totals", f"{run}/checkpoint").awaitTermination()
     return jobs.read_totals(spark, f"{run}/totals")
@@ -477,7 +497,7 @@ def stream_hashtag_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_dedup_posts")
     jobs.dedup_posts(_records(spark, tables_dir), f"{run}/firsts", f"{run}/checkpoint").awaitTermination()
-    return spark.read.schema(jobs.FIRST_DELIVERY).parquet(f"{run}/firsts")
+    return jobs.read_first_deliveries(spark, f"{run}/firsts")
 
 
 def stream_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -500,11 +520,14 @@ def republish_posts_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing files streamed, parsed and appended; blank and broken files skipped."""
+    """Landing files streamed, parsed and stored, and their posts published to the topic.
+
+    Blank and broken files are skipped.
+    """
     run = run_folder(spark, "read_landing_files")
     files = stream_files(spark, table_path(tables_dir, "landing_files"), schemas.LANDING_FILE)
     query = (
-        landing.landing_posts(files)
+        landing.landing_messages(files)
         .writeStream.format("parquet")
         .option("path", f"{run}/posts")
         .option("checkpointLocation", f"{run}/checkpoint")
@@ -512,7 +535,10 @@ def read_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/posts")
+    posts = spark.read.parquet(f"{run}/posts")
+    messages = jobs.to_messages(stream_files(spark, f"{run}/posts", posts.schema))
+    jobs.write_topic(messages, f"{run}/topic-checkpoint", archive=f"{run}/topic").awaitTermination()
+    return posts.select("path", "id", "author_id", "text", "created_at", "tags")
 
 
 def landing_rule_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -597,7 +623,8 @@ LANGUAGES = ["en", "es", "sr", "pt", "ja", "de", "fr", "tr", "it", "in", "ar"]
 
 def _one_per_post(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     clean = _clean(spark, tables_dir)
-    return clean.groupBy("id").agg(F.min(F.struct(*[F.col(c) for c in columns])).alias("_p")).select("id", "_p.*")
+    posts = clean.groupBy("id").agg(F.min(F.struct(*[F.col(c) for c in columns])).alias("_p")).select("id", "_p.*")
+    return _stored(posts, "labelled_posts")
 
 
 def language_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,22 +1,25 @@
 """Incremental maintenance of the clean post table and the user dimension.
 
-Stored tables are partitioned by a hash bucket of the key. A merge reads only
-the buckets its increment touches (dynamic partition pruning on the bucket
-column), computes their new contents, stages them, and replaces just those
-bucket partitions. Untouched buckets are never rewritten, so the cost of a
-merge follows the increment, not the table.
+Stored tables are partitioned by a hash bucket of the key; their number follows
+the size of the table when it is first stored. A merge reads only the buckets its
+increment touches, computes their new contents, stages them, and replaces just
+those partitions. Untouched buckets are never rewritten. Only bucket numbers come
+to the driver, one for each ``ROWS_PER_BUCKET`` rows of the table at most. A table
+that has grown many times over should be stored anew, to get more buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions import cast_long
 from skein.operators.dedup import KEY, VERSION, latest_version, with_numeric_version
 from skein.operators.dimensions import extract_users
 from skein.session import path_exists
 
-BUCKETS = 64
+ROWS_PER_BUCKET = 1_000_000
+BUCKETS = "buckets"
 BUCKET = "bucket"
 INCREMENT = "increment"
 # Rows whose newest copy names no known author are kept with this flag false:
@@ -36,38 +39,47 @@ def with_author_flag(posts: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def bucket_of(key: str, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def with_bucket(df: DataFrame, key: Column, buckets: int) -> DataFrame:
+    """Add the number of buckets and the one that the key falls in."""
+    return df.withColumn(BUCKETS, F.lit(buckets)).withColumn(
+        BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    )
 
 
-def _replace_buckets(df: DataFrame, path: str, staging: str) -> None:
-    # Stage first: the merged rows are computed from the table being replaced.
-    df.write.mode("overwrite").parquet(staging)
-    staged = df.sparkSession.read.parquet(staging)
+def _write_buckets(df: DataFrame, path: str, overwrite: str) -> None:
+    # Rebalancing brings a bucket together, but splits a large one over several tasks.
     (
-        staged.repartition(BUCKET)
+        df.hint("rebalance", F.col(BUCKET))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .option("partitionOverwriteMode", overwrite)
+        .partitionBy(BUCKETS, BUCKET)
         .parquet(path)
     )
 
 
-def _touched(stored: DataFrame, buckets: DataFrame) -> DataFrame:
-    return stored.join(buckets, BUCKET, "left_semi")
+def _replace_buckets(df: DataFrame, path: str, staging: str) -> None:
+    # Stage first: the merged rows are computed from the table being replaced.
+    df.write.mode("overwrite").parquet(staging)
+    _write_buckets(df.sparkSession.read.parquet(staging), path, "dynamic")
+
+
+def _bucket_count(stored: DataFrame) -> int:
+    return stored.select(BUCKETS).first()[0]
+
+
+def _touched(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows of the buckets that incoming rows fall in; other partitions aren't read."""
+    numbers = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
+    return stored.where(F.col(BUCKET).isin(numbers))
 
 
-def init_clean_table(raw: DataFrame, users: DataFrame, path: str, increment: str = "base") -> None:
+def init_clean_table(
+    raw: DataFrame, users: DataFrame, path: str, increment: str = "base", rows_per_bucket: int = ROWS_PER_BUCKET
+) -> None:
     """Store the newest copies of ``raw`` as the first version of the clean table."""
-    (
-        with_author_flag(latest_version(raw), users)
-        .withColumn(INCREMENT, F.lit(increment))
-        .withColumn(BUCKET, bucket_of("id"))
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    buckets = raw.count() // rows_per_bucket + 1
+    posts = with_author_flag(latest_version(raw), users).withColumn(INCREMENT, F.lit(increment))
+    _write_buckets(with_bucket(posts, cast_long("id"), buckets), path, "static")
 
 
 def merge_clean(spark: SparkSession, path: str, increment_raw: DataFrame, users: DataFrame, increment: str, staging: str) -> None:
@@ -78,9 +90,9 @@ def merge_clean(spark: SparkSession, path: str, increment_raw: DataFrame, users:
     and winners without a known author are kept only as version holders. Rows from an earlier attempt of the
     same ``increment`` are removed first, so replaying an increment is a no-op.
     """
-    incoming = with_numeric_version(increment_raw).withColumn(BUCKET, bucket_of("id"))
-    buckets = incoming.select(BUCKET).distinct()
-    stored = _touched(spark.read.parquet(path), buckets).where(F.col(INCREMENT) != increment)
+    table = spark.read.parquet(path)
+    incoming = with_bucket(with_numeric_version(increment_raw), F.col(KEY), _bucket_count(table))
+    stored = _touched(table, incoming).where(F.col(INCREMENT) != increment)
     stored_v = with_numeric_version(stored)
     newest = (
         incoming.select(KEY, VERSION)
@@ -89,14 +101,17 @@ def merge_clean(spark: SparkSession, path: str, increment_raw: DataFrame, users:
         .agg(F.max(VERSION).alias(VERSION))
     )
     keep_stored = stored_v.join(newest, [KEY, VERSION], "left_semi").drop(KEY, VERSION)
-    winners = incoming.join(newest, [KEY, VERSION], "left_semi").drop(KEY, VERSION, BUCKET)
-    keep_incoming = (
-        with_author_flag(winners, users).withColumn(INCREMENT, F.lit(increment)).withColumn(BUCKET, bucket_of("id"))
-    )
+    winners = incoming.join(newest, [KEY, VERSION], "left_semi").drop(KEY, VERSION)
+    keep_incoming = with_author_flag(winners, users).withColumn(INCREMENT, F.lit(increment))
     merged = keep_stored.unionByName(keep_incoming.select(*keep_stored.columns))
     # One empty marker row per touched bucket, so a bucket whose posts all
     # vanished is still replaced; readers skip rows without an id.
-    markers = buckets.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != BUCKET else F.col(BUCKET) for f in merged.schema.fields])
+    markers = incoming.select(BUCKETS, BUCKET).distinct().select(
+        *[
+            F.col(f.name) if f.name in (BUCKETS, BUCKET) else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in merged.schema.fields
+        ]
+    )
     _replace_buckets(merged.unionByName(markers), path, staging)
 
 
@@ -106,26 +121,20 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def init_users(users: DataFrame, path: str, batch: int) -> None:
-    (
-        users.withColumn("batch", F.lit(batch))
-        .withColumn(BUCKET, bucket_of("id"))
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    buckets = users.count() // ROWS_PER_BUCKET + 1
+    _write_buckets(with_bucket(users.withColumn("batch", F.lit(batch)), F.col("id"), buckets), path, "static")
 
 
 def merge_users(spark: SparkSession, path: str, includes: DataFrame, batch: int, staging: str) -> None:
     """A later batch's copy of a user replaces the stored one; other users stay."""
-    incoming = extract_users(includes).withColumn("batch", F.lit(batch)).withColumn(BUCKET, bucket_of("id"))
+    users = extract_users(includes)
     if not path_exists(spark, path):
-        init_users(incoming.drop("batch", BUCKET), path, batch)
+        init_users(users, path, batch)
         return
-    buckets = incoming.select(BUCKET).distinct()
-    stored = _touched(spark.read.parquet(path), buckets)
-    kept = stored.join(incoming.select("id"), "id", "left_anti")
-    merged = kept.unionByName(incoming.select(*stored.columns))
+    table = spark.read.parquet(path)
+    incoming = with_bucket(users.withColumn("batch", F.lit(batch)), F.col("id"), _bucket_count(table))
+    kept = _touched(table, incoming).join(incoming.select("id"), "id", "left_anti")
+    merged = kept.unionByName(incoming.select(*table.columns))
     _replace_buckets(merged, path, staging)
 
 
@@ -135,13 +144,15 @@ def median_version(raw: DataFrame, accuracy: int = 10_000) -> float:
     return float(v.agg(F.percentile_approx(VERSION, 0.5, accuracy)).first()[0])
 
 
-def middle_key(keys: DataFrame, key: str, stage: str, ranges: int = 64) -> str | None:
+def middle_key(keys: DataFrame, key: str, stage: str, keys_per_range: int = 100_000) -> str | None:
     """The key at position n // 2 of the sorted distinct keys (None when n < 2).
 
     Keys are range-partitioned and staged; only the per-range counts come to
     the driver, and only the one range holding the middle position is sorted
-    to find it, so no task ever holds more than one range.
+    to find it, so no task ever holds more than one range. The number of ranges grows
+    with the number of keys.
     """
+    ranges = keys.count() // keys_per_range + 1
     ranged = keys.select(key).distinct().repartitionByRange(ranges, key).withColumn("_range", F.spark_partition_id())
     ranged.write.mode("overwrite").parquet(stage)
     staged = keys.sparkSession.read.parquet(stage)

@@ -30,8 +30,8 @@ def compact_json(
 
     The total size is measured first. Each row then gets a file number from a
     hash of its content, weighted so that every file but the last receives
-    the target share of bytes; range partitioning on that number gives one
-    output file per number. Returns the number of files.
+    the target share of bytes, and the number itself names the row's
+    partition, so each number gives one output file. Returns the number of files.
     """
     total = json_bytes(df)
     target = (min_mb + max_mb) / 2 * MB
@@ -40,11 +40,11 @@ def compact_json(
         df.coalesce(1).write.mode(mode).json(path)
         return 1
     # A uniform value in [0, 1) per row, stable for a given row.
-    unit = F.pmod(F.xxhash64(F.to_json(F.struct(*df.columns))), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    unit = F.pmod(F.xxhash64(*df.columns), F.lit(1 << 30)) / F.lit(float(1 << 30))
     file_no = F.least(F.floor(unit * F.lit(total / target)), F.lit(files - 1)).cast("int")
     (
         df.withColumn("_file", file_no)
-        .repartitionByRange(files, "_file")
+        .repartitionById(files, "_file")
         .drop("_file")
         .write.mode(mode)
         .json(path)
@@ -60,9 +60,10 @@ def with_created_date(posts: DataFrame) -> DataFrame:
 def publish_posts(posts: DataFrame, path: str, view: str | None = None) -> DataFrame:
     """Write posts as Parquet partitioned by UTC creation date; optionally expose a SQL view.
 
-    Date partitions let time-bounded queries read only the days they need.
+    Date partitions let time-bounded queries read only the days they need. Rows are
+    rebalanced by date, so that a day has few files, and a very busy day several tasks.
     """
-    with_created_date(posts).write.mode("overwrite").partitionBy("created_date").parquet(path)
+    with_created_date(posts).hint("rebalance", F.col("created_date")).write.mode("overwrite").partitionBy("created_date").parquet(path)
     stored = posts.sparkSession.read.parquet(path)
     if view:
         stored.createOrReplaceTempView(view)

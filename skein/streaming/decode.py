@@ -2,9 +2,11 @@
 
 A record's value is one post as compact JSON, or a collector message wrapping
 the post under ``data``. Both forms are parsed in a single ``from_json`` against
-a schema holding the post fields and a ``data`` post. A record that yields no
-post (null, empty, truncated JSON, an error message) is set apart with its
-partition and offset instead of failing the stream.
+a schema holding the post fields and a ``data`` post. The value is parsed as the only
+element of an array, since the parser would overlook text after a bare value, and ids
+keep their JSON type, since only text names a post. A record that yields no post
+(null, empty, truncated JSON, an error message) is set apart with its partition and
+offset instead of failing the stream.
 """
 
 from __future__ import annotations
@@ -16,29 +18,38 @@ from skein import schemas
 from skein.functions import cast_string
 
 POST_COLUMNS = [name for name, _ in schemas.POST_FIELDS] + ["username"]
-_ENVELOPE = schemas.STREAM_POST_STRUCT[: -1] + f", `data`: {schemas.STREAM_POST_STRUCT}>"
+_POST_FIELDS = ", ".join(
+    f"{name}: {'VARIANT' if name == 'id' else kind}" for name, kind in [*schemas.POST_FIELDS, ("username", "STRING")]
+)
+_ENVELOPE = f"STRUCT<only: ARRAY<STRUCT<{_POST_FIELDS}, data: STRUCT<{_POST_FIELDS}>>>, complete: BOOLEAN>"
 RECORD_COLUMNS = ["partition", "offset", "key", "timestamp"]
 
 
-def _post_of(parsed: Column) -> Column:
-    bare = F.struct(*[parsed[c].alias(c) for c in POST_COLUMNS])
-    return (
-        F.when(parsed["id"].isNotNull(), bare)
-        .when(parsed["data"]["id"].isNotNull(), parsed["data"])
-    )
+def _post_of(value: Column) -> Column:
+    wrapped = F.concat(F.lit('{"only":['), value, F.lit('],"complete":true}'))
+    parsed = F.from_json(wrapped, _ENVELOPE, {"mode": "PERMISSIVE"})
+    message = F.when(parsed["complete"] & (F.size(parsed["only"]) == 1), F.get(parsed["only"], 0))
+
+    def has_id(post: Column) -> Column:
+        return F.schema_of_variant(post["id"]) == "STRING"
+
+    def with_text_id(post: Column) -> Column:
+        text_id = F.try_variant_get(post["id"], "$", "string")
+        return F.struct(*[(text_id if c == "id" else post[c]).alias(c) for c in POST_COLUMNS])
+
+    return F.when(has_id(message), with_text_id(message)).when(has_id(message["data"]), with_text_id(message["data"]))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Every record with its text key, raw text value and the post it yields (or null)."""
     value = cast_string("value")
-    parsed = F.from_json(value, _ENVELOPE, {"mode": "PERMISSIVE"})
     return records.select(
         "partition",
         "offset",
         cast_string("key").alias("key"),
         "timestamp",
         value.alias("value"),
-        _post_of(parsed).alias("post"),
+        _post_of(value).alias("post"),
     )
 
 

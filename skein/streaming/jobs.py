@@ -15,11 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from skein import schemas
@@ -95,12 +93,9 @@ def enrich_authors(posts: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def rule_matches(posts: DataFrame, compiled_rules: list[dict], media: DataFrame) -> DataFrame:
+def rule_matches(posts: DataFrame, filter_rules: DataFrame, media: DataFrame) -> DataFrame:
     """One row per post and matching rule: partition, offset, id, rule_id, tag."""
-    key = ["partition", "offset"]
-    if rules.needs_media(compiled_rules):
-        posts = rules.with_photo_flag(posts, media, key)
-    return rules.tag_posts(posts, compiled_rules, [*key, "id"])
+    return rules.tag_posts(posts, filter_rules, media, ["partition", "offset", "id"])
 
 
 def to_messages(posts: DataFrame) -> DataFrame:
@@ -151,22 +146,23 @@ def totals(batches: DataFrame, keys: list[str]) -> DataFrame:
 # Running totals kept as stream state
 
 
+HASHTAG_TOTALS = StructType().add("tag", "string").add("count", "long")
+
+
 def hashtag_totals(records: DataFrame, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Running hashtag totals as streaming state; changed totals are written each batch."""
-    posts = decode.decode_records(records)
-    running = counts.hashtag_counts(posts)
+    """Running hashtag totals as streaming state; each batch replaces the table of totals."""
+    running = counts.hashtag_counts(decode.decode_records(records))
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(changed, out, batch_id)
+    def write(current: DataFrame, batch_id: int) -> None:
+        sinks.write_current(current, out, batch_id)
 
-    writer = running.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = running.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The current total of every tag: its row from the newest batch that changed it."""
-    schema = StructType().add("tag", "string").add("count", "long")
-    return sinks.latest_per_key(sinks.read_batches(spark, out, schema), ["tag"]).select("tag", "count")
+    """The current total of every tag, one row each."""
+    return sinks.read_current(spark, out, HASHTAG_TOTALS)
 
 
 # Event-time windows
@@ -207,36 +203,32 @@ def hashtag_windows(
 FIRST_DELIVERY = StructType().add("id", "string").add("partition", "integer").add("offset", "long").add(
     "timestamp", "timestamp"
 )
-_SEEN = StructType().add("seen", "boolean")
-
-
-def _first_delivery(key, batches, state: GroupState):
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.sort_values(["timestamp", "partition", "offset"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[["id", "partition", "offset", "timestamp"]]
 
 
 def dedup_posts(records: DataFrame, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Keep the first delivery of each post id; the seen ids live in the state store.
+    """Keep the delivery of each post id with the smallest (timestamp, partition, offset).
 
-    Within a micro-batch the delivery with the smallest (timestamp, partition,
-    offset) wins; any later batch's delivery of a seen id is dropped however
-    late it arrives.
+    The first delivery so far is streaming state. A batch writes it for the ids that
+    the batch delivers, so an earlier-stamped delivery still wins when it arrives late;
+    ``read_first_deliveries`` gives one row per id.
     """
-    posts = decode.decode_records(records).select("id", "partition", "offset", "timestamp")
-    firsts = posts.groupBy("id").applyInPandasWithState(
-        _first_delivery, FIRST_DELIVERY, _SEEN, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = firsts.writeStream.outputMode("append").format("parquet").option("path", out).option(
-        "checkpointLocation", checkpoint
-    )
+    first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
+    firsts = decode.decode_records(records).groupBy("id").agg(first)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(changed.select("id", "first.partition", "first.offset", "first.timestamp"), out, batch_id)
+
+    writer = firsts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
+def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    """The first delivery of every post id."""
+    first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
+    found = sinks.read_batches(spark, out, FIRST_DELIVERY).groupBy("id").agg(first)
+    return found.select("id", "first.partition", "first.offset", "first.timestamp")
+
+
 # Landing decoded posts
 
 

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from skein import schemas
 from skein.functions import cast_long
 from skein.operators import classifiers
 from skein.plans import catalog, maintenance
@@ -31,6 +32,16 @@ def test_compaction_file_sizes(spark, medium):
     assert _same(spark.read.schema(clean.schema).json(out), clean)
 
 
+def test_many_compacted_files_keep_their_size(spark):
+    rows = spark.range(400_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    out = os.path.join(tempfile.mkdtemp(prefix="skein-compact-"), "rows")
+    target = files.json_bytes(rows) / files.MB / 200
+    n = files.compact_json(rows, out, min_mb=target * 6 / 7, max_mb=target * 8 / 7)
+    sizes = sorted(os.path.getsize(p) / files.MB for p in glob.glob(f"{out}/part-*.json"))
+    assert n == len(sizes) >= 200
+    assert all(target * 6 / 7 <= size <= target * 8 / 7 for size in sizes[1:])
+
+
 def test_compacted_rows_are_the_clean_rows(spark, small):
     assert _same(catalog.compact_clean_posts(spark, small), catalog.clean_posts(spark, small))
 
@@ -66,6 +77,24 @@ def test_merging_an_older_copy_changes_nothing(spark, small):
     assert before == after
 
 
+def test_ids_merge_as_numbers_in_any_bucket(spark):
+    # Made-up copies: each id is stored again, written with spaces around it.
+    run = tempfile.mkdtemp(prefix="skein-upsert-")
+    path = f"{run}/clean"
+
+    def copies(form, version):
+        rows = [{"id": form.format(i), "author_id": "a", "last_modified": version} for i in range(40)]
+        return spark.createDataFrame(rows, schemas.RAW_POST)
+
+    users = spark.createDataFrame([("a", "ann", "Ann")], "id string, username string, name string")
+    maintenance.init_clean_table(copies("{}", "1"), users, path, rows_per_bucket=5)
+    assert len(glob.glob(f"{path}/buckets=9/bucket=*")) > 1
+    for attempt in range(2):
+        maintenance.merge_clean(spark, path, copies(" {} ", "2"), users, "next", f"{run}/staging-{attempt}")
+        merged = maintenance.read_clean_table(spark, path).select("id", "last_modified").collect()
+        assert sorted(merged) == sorted((f" {i} ", "2") for i in range(40))
+
+
 def test_user_upsert_keeps_everyone_latest_batch_wins(spark, medium):
     users = catalog.upsert_users(spark, medium)
     assert users.count() == users.select("id").distinct().count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -73,6 +74,60 @@ def test_all_terms_must_hold(spark):
     assert got == [("1", "img"), ("3", "geo"), ("3", "tag"), ("4", "geo"), ("4", "tag")]
 
 
+def test_copies_of_a_post_never_match_together(spark):
+    posts = _posts(
+        spark,
+        [
+            ("1", "tram stop", None, None, None, None),
+            ("1", "bus stop", None, None, None, ["m1"]),
+            ("2", "tram stop", None, None, None, ["m1", "m2"]),
+        ],
+    )
+    r = _rules(spark, [("r", "tram has:images", "tram", ["tram"], None, False, True)])
+    media = spark.createDataFrame([("m1", "photo"), ("m2", "photo")], "media_key string, type string")
+    assert [row.id for row in rules.match_rules(posts, r, media).collect()] == ["2"]
+
+
+def test_many_rules(spark):
+    posts = _posts(
+        spark,
+        [
+            ("1", "word7 and WORD1499!", None, None, None, None),
+            ("2", None, ["tag3"], None, None, None),
+            ("3", "word70", None, None, None, None),
+        ],
+    )
+    r = _rules(
+        spark,
+        [(f"w{i}", "", f"t{i}", [f"word{i}"], None, None, None) for i in range(1500)]
+        + [("h3", "", None, None, ["TAG3"], None, None), ("all", "", "any", None, None, None, None)],
+    )
+    media = spark.createDataFrame([], "media_key string, type string")
+    got = sorted(tuple(row)[:2] for row in rules.match_rules(posts, r, media).collect())
+    assert got == [("1", "all"), ("1", "w1499"), ("1", "w7"), ("2", "all"), ("2", "h3"), ("3", "all"), ("3", "w70")]
+
+
+def test_rules_agree_with_checking_every_pair(spark, odd):
+    pages = spark.read.parquet(f"{odd}/search_pages.parquet").collect()
+    terms = spark.read.parquet(f"{odd}/filter_rules.parquet").collect()
+    photos = {m.media_key for p in pages for m in (p.includes and p.includes.media) or [] if m and m.type == "photo"}
+
+    def holds(post, rule):
+        text, geo = post.text or "", post.geo
+        tags = {h.tag.lower() for h in (post.entities and post.entities.hashtags) or [] if h and h.tag}
+        keys = (post.attachments and post.attachments.media_keys) or []
+        located = geo and (geo.place_id is not None or (geo.coordinates and geo.coordinates.coordinates is not None))
+        return (
+            all(re.search(rf"(?<!\w){re.escape(w)}(?!\w)", text, re.IGNORECASE) for w in rule.words or [])
+            and all(h.lower() in tags for h in rule.hashtags or [])
+            and (not rule.has_geo or located)
+            and (not rule.has_images or any(k in photos for k in keys))
+        )
+
+    expected = {(post.id, r.rule_id, r.tag) for p in pages for post in p.data or [] if post for r in terms if holds(post, r)}
+    assert {tuple(row) for row in catalog.match_rules(spark, odd).collect()} == expected
+
+
 def test_search_window_bounds(spark):
     from pyspark.sql import functions as F
 

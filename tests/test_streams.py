@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from skein import schemas
 from skein.operators import counts
 from skein.sources import read_topic_files
 from skein.streaming import decode, jobs, sinks
@@ -50,10 +53,13 @@ def test_fan_out_over_many_batches_sums_to_batch_counts(spark, medium):
 
 def test_restart_continues_and_replay_adds_nothing(spark, medium):
     source = f"{medium}/post_records.parquet"
-    topic = _split_topic(source, 4)
+    parts = _split_topic(source, 4)
+    topic = tempfile.mkdtemp(prefix="skein-topic-")
     run = tempfile.mkdtemp(prefix="skein-run-")
     reports = {"hashtag_counts": counts.hashtag_counts}
-    for _ in range(2):
+    for arrived in (("part-000", "part-001"), ("part-002", "part-003")):
+        for part in arrived:
+            shutil.copy(f"{parts}/{part}.parquet", topic)
         records = read_topic_files(spark, topic, max_files_per_trigger=2)
         jobs.fan_out(records, reports, f"{run}/out", f"{run}/ck").awaitTermination()
     batches = jobs.read_report(spark, f"{run}/out", "hashtag_counts", counts.hashtag_counts)
@@ -70,6 +76,8 @@ def test_running_totals_match_batch_counts(spark, medium):
     run = tempfile.mkdtemp(prefix="skein-run-")
     records = read_topic_files(spark, topic, max_files_per_trigger=1)
     jobs.hashtag_totals(records, f"{run}/totals", f"{run}/ck").awaitTermination()
+    written = jobs.read_totals(spark, f"{run}/totals")
+    assert written.count() == written.select("tag").distinct().count()
     assert _same(jobs.read_totals(spark, f"{run}/totals"), _batch_hashtags(spark, source))
 
 
@@ -79,7 +87,7 @@ def test_first_delivery_kept_across_batches(spark, medium):
     run = tempfile.mkdtemp(prefix="skein-run-")
     records = read_topic_files(spark, topic, max_files_per_trigger=1)
     jobs.dedup_posts(records, f"{run}/firsts", f"{run}/ck").awaitTermination()
-    firsts = spark.read.schema(jobs.FIRST_DELIVERY).parquet(f"{run}/firsts")
+    firsts = jobs.read_first_deliveries(spark, f"{run}/firsts")
     decoded = decode.decode_records(spark.read.parquet(source))
     assert firsts.count() == decoded.select("id").distinct().count()
     earliest = decoded.groupBy("id").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("m")).select(
@@ -88,6 +96,41 @@ def test_first_delivery_kept_across_batches(spark, medium):
     assert _same(firsts, earliest)
 
 
+def _records(spark, rows):
+    # Made-up topic records: (value, partition, offset, publish time).
+    return spark.createDataFrame(
+        [(None, value, "t", partition, offset, datetime.fromisoformat(at) if at else None, 0) for value, partition, offset, at in rows],
+        schemas.TOPIC_RECORD,
+    )
+
+
+def test_earlier_delivery_wins_though_it_arrives_after_a_restart(spark):
+    topic = tempfile.mkdtemp(prefix="skein-topic-")
+    run = tempfile.mkdtemp(prefix="skein-run-")
+    for row in ((b'{"id": "1"}', 0, 5, "2026-03-02T10:00:00"), (b'{"id": "1"}', 1, 2, "2026-03-02T09:00:00")):
+        _records(spark, [row]).coalesce(1).write.mode("append").parquet(topic)
+        jobs.dedup_posts(read_topic_files(spark, topic), f"{run}/firsts", f"{run}/ck").awaitTermination()
+    firsts = jobs.read_first_deliveries(spark, f"{run}/firsts").collect()
+    assert [(r.id, r.partition, r.offset) for r in firsts] == [("1", 1, 2)]
+
+
+def test_only_whole_values_with_a_text_id_are_posts(spark):
+    values = [
+        b'{"id": 123}',
+        b'{"id": "5"} trailing',
+        b'{"id": "5"}, {"id": "6"}',
+        b'{"id": "5"}]}',
+        b'[{"id": "5"}]',
+        b'{"id": null, "data": {"id": 7}}',
+        b'{"id": null, "data": {"id": "8", "text": "kept", "new_field": 1}}',
+        b' {"id": "9", "public_metrics": {"like_count": 3}} ',
+    ]
+    records = _records(spark, [(value, 0, at, None) for at, value in enumerate(values)])
+    found = decode.decode_records(records).orderBy("offset").select("offset", "id", "text", "public_metrics.like_count")
+    assert [tuple(r) for r in found.collect()] == [(6, "8", "kept", None), (7, "9", None, 3)]
+    assert decode.quarantine(records).count() == 6
+
+
 def test_decode_sets_apart_bad_records(spark):
     # Made-up topic records: a bare post, a wrapped post, truncated JSON, blank and null values.
     rows = [
