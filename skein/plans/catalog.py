@@ -349,7 +349,8 @@ def ingest_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = dimensions.extract_users(search.split_includes(pages))
     from skein.plans.clean import clean_posts as clean_stage
 
-    return clean_stage(copies, users).select("id", "author_id", "username", "last_modified")
+    stored = _stored(clean_stage(copies, users), "ingest_search_pages")
+    return stored.select("id", "author_id", "username", "last_modified")
 
 
 def validate_search_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
