@@ -27,13 +27,12 @@ def pagerank(
     dst: str = "dst",
     weight: str = "weight",
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-7,
 ) -> DataFrame:
     """Stationary weighted PageRank; rank mass of nodes without out-edges is spread evenly.
 
     ``rank(v) = (1-d)/N + d * (sum_{u->v} rank(u) * w(u,v) / W(u) + dangling / N)``.
-    Iterates until the L1 change of the rank vector is below ``tolerance``.
-    Edges are hash-partitioned by source once and reused every round.
+    Iterates until no rank changes by more than ``tolerance`` of itself.
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     out_weight = e.groupBy("src").agg(F.sum("w").alias("total"))
@@ -41,8 +40,9 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
+    # Spread by both ends, so that the edges of one busy source are in many tasks.
     share = _checkpoint(
-        e.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p")).repartition("src")
+        e.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p")).repartition("src", "dst")
     )
     ranks = _checkpoint(
         nodes.join(out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
@@ -59,13 +59,13 @@ def pagerank(
         )
         updated = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
         new = ranks.join(contrib, "id", "left").select(
-            "id", "has_out", updated.alias("rank"), F.abs(updated - F.col("rank")).alias("delta")
+            "id", "has_out", updated.alias("rank"), F.abs(updated / F.col("rank") - 1).alias("change")
         )
         new = _checkpoint(new)
         # One pass gives both the change and the next round's dangling mass.
-        stats = new.agg(F.sum("delta"), F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
+        stats = new.agg(F.max("change"), F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
         change, dangling = stats[0] or 0.0, stats[1] or 0.0
-        ranks = new.drop("delta")
+        ranks = new.drop("change")
         if change < tolerance:
             break
     return ranks.select("id", "rank")

@@ -8,6 +8,7 @@ read as null instead of failing the query.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skein import schemas
@@ -18,17 +19,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table (``raw_posts``, ``page_includes``, ...) by name."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one stored table (``raw_posts``, ``page_includes``, ...) by name.
 
-
-def read_json(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
-    """Scan a folder of JSON files.
-
-    With ``schema`` the declared schema is used; without it Spark infers one,
-    which costs an extra pass and drops fields that are null everywhere.
+    A table that isn't there as ``<name>.parquet`` is read from the JSON lines in ``<name>.json``.
     """
-    reader = spark.read.option("multiLine", multi_line)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    reader = spark.read.schema(schemas.TABLE_SCHEMAS[name])
+    try:
+        return reader.parquet(table_path(tables_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return reader.json(f"{tables_dir.rstrip('/')}/{name}.json")
