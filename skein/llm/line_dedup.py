@@ -17,37 +17,67 @@ from pyspark.sql import functions as F
 
 #: Consecutive lines, blank ones not counted, that make a repeated run.
 WINDOW = 3
+#: Words that make a repeated run of fewer lines.
+LEAST_WORDS = 8
+#: Texts written without spaces count a word for so many characters.
+_WORD_CHARS = 8
 
 
-def _windows(lines: Column, size: int) -> Column:
-    """All runs of ``size`` lines with words: start, fingerprint with its place, and hash."""
-    hashes = F.transform(
-        F.filter(lines, lambda line: F.trim(line) != ""), lambda line: F.xxhash64(F.trim(line))
+def _words(line: Column) -> Column:
+    """About how many words a trimmed line holds."""
+    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.greatest(spaces + 1, F.floor(F.length(line) / _WORD_CHARS).cast("int"))
+
+
+def _windows(lines: Column, size: int, least_words: int) -> Column:
+    """All runs that count if repeated: start, length, fingerprint with its place, and hash.
+
+    These are the runs of ``size`` lines with words, and shorter ones of ``least_words``
+    words. A run whose lines all count by themselves is left out.
+    """
+    worded = F.transform(
+        F.filter(lines, lambda line: F.trim(line) != ""),
+        lambda line: F.struct(
+            F.xxhash64(F.trim(line)).alias("hash"), _words(F.trim(line)).alias("words")
+        ),
     )
 
-    def window(held: Column, start: Column) -> Column:
-        run = F.slice(held, start + 1, size)
+    def counts(held: Column, start: Column, length: int) -> Column:
+        words = F.slice(held, start + 1, length).getField("words")
+        enough = F.aggregate(words, F.lit(0), lambda total, n: total + n) >= least_words
+        inside = F.size(held) >= start + length
+        if length == 1:
+            return inside & (enough | F.lit(size == 1))
+        return inside & (enough | F.lit(length == size)) & F.exists(words, lambda n: n < least_words)
+
+    def window(held: Column, start: Column, length: int) -> Column:
+        run = F.slice(held, start + 1, length).getField("hash")
         least = F.array_min(run)
         return F.struct(
             start.alias("start"),
+            F.lit(length).alias("length"),
             least.alias("fingerprint"),
             (start + F.array_position(run, least)).alias("place"),
             F.xxhash64(run).alias("run"),
         )
 
     def all_windows(held: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(held) - size, F.lit(0)))
-        return F.filter(
-            F.transform(starts, lambda start: window(held, start)),
-            lambda _: F.size(held) >= size,
-        )
+        starts = F.sequence(F.lit(0), F.size(held))
+
+        def of_length(length: int) -> Column:
+            counted = F.filter(starts, lambda start: counts(held, start, length))
+            return F.transform(counted, lambda start: window(held, start, length))
+
+        return F.concat(*(of_length(length) for length in range(1, size + 1)))
 
     # A one-element array names the hashes, so that they are computed once.
-    return F.flatten(F.transform(F.array(hashes), all_windows))
+    return F.flatten(F.transform(F.array(worded), all_windows))
 
 
-def repeated_runs(documents: DataFrame, size: int = WINDOW) -> DataFrame:
-    """Where lines repeat earlier ones: ``doc_id``, ``text_hash`` and the ``starts`` of windows.
+def repeated_runs(
+    documents: DataFrame, size: int = WINDOW, least_words: int = LEAST_WORDS
+) -> DataFrame:
+    """Where lines repeat earlier ones: ``doc_id``, ``text_hash`` and ``runs``, start and length.
 
     Earlier is by ``doc_id`` (null first), then text hash, then line.
     """
@@ -55,7 +85,7 @@ def repeated_runs(documents: DataFrame, size: int = WINDOW) -> DataFrame:
         documents.select(
             "doc_id",
             F.xxhash64("text").alias("text_hash"),
-            F.explode(_windows(F.split("text", "\n"), size)).alias("w"),
+            F.explode(_windows(F.split("text", "\n"), size, least_words)).alias("w"),
         )
         .select("doc_id", "text_hash", "w.*")
     )
@@ -78,35 +108,36 @@ def repeated_runs(documents: DataFrame, size: int = WINDOW) -> DataFrame:
         candidates.join(firsts, "run")
         .where(~spot.eqNullSafe(F.col("first")))
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("start").alias("starts"))
+        .agg(F.collect_set(F.struct("start", "length")).alias("runs"))
     )
 
 
-def _without_runs(text: Column, starts: Column, size: int) -> Column:
-    """The text without the lines of the windows that begin at ``starts``."""
+def _without_runs(text: Column, runs: Column) -> Column:
+    """The text without the lines of these runs."""
     lines = F.split(text, "\n")
 
     def rest(held: Column) -> Column:
         worded = F.filter(
             F.sequence(F.lit(1), F.size(held)), lambda i: F.trim(F.element_at(held, i)) != ""
         )
-        gone = F.flatten(F.transform(starts, lambda start: F.slice(worded, start + 1, size)))
+        gone = F.flatten(F.transform(runs, lambda run: F.slice(worded, run.start + 1, run.length)))
         kept = F.array_except(F.sequence(F.lit(1), F.size(held)), gone)
         return F.array_join(F.transform(kept, lambda i: F.element_at(held, i)), "\n")
 
     return F.element_at(F.transform(F.array(lines), rest), 1)
 
 
-def dedup_lines(documents: DataFrame, size: int = WINDOW) -> DataFrame:
-    """The documents without runs of ``size`` or more lines that occur earlier.
+def dedup_lines(
+    documents: DataFrame, size: int = WINDOW, least_words: int = LEAST_WORDS
+) -> DataFrame:
+    """The documents without runs of lines that occur earlier.
 
-    Lines are compared without the spaces around them. Every column stays; ``text`` is
-    shortened and ``n_removed_lines`` is added. A null text stays null, a text of fewer
-    lines stays as it is, and one whose lines all occur earlier becomes empty. Rows alike
+    A run has ``size`` lines or ``least_words`` words, or more. Lines are compared without the spaces around them. Every column stays; ``text`` is
+    shortened and ``n_removed_lines`` is added. A null text stays null, one whose lines all occur earlier becomes empty. Rows alike
     in id and text are one document: what repeats between them stays in both.
     """
-    marks = repeated_runs(documents, size).select(
-        F.col("doc_id").alias("marked_id"), F.col("text_hash").alias("marked_hash"), "starts"
+    marks = repeated_runs(documents, size, least_words).select(
+        F.col("doc_id").alias("marked_id"), F.col("text_hash").alias("marked_hash"), "runs"
     )
     # The row is kept in a struct, whatever its other columns are called.
     rows = documents.select(F.struct("*").alias("document"))
@@ -115,8 +146,8 @@ def dedup_lines(documents: DataFrame, size: int = WINDOW) -> DataFrame:
         marks, same & F.col("document.doc_id").eqNullSafe(F.col("marked_id")), "left"
     )
     before = F.col("document.text")
-    after = F.when(F.col("starts").isNull(), before).otherwise(
-        _without_runs(before, F.col("starts"), size)
+    after = F.when(F.col("runs").isNull(), before).otherwise(
+        _without_runs(before, F.col("runs"))
     )
     lines = F.size(F.split(before, "\n")) - F.when(after == "", 0).otherwise(
         F.size(F.split(after, "\n"))
@@ -124,5 +155,5 @@ def dedup_lines(documents: DataFrame, size: int = WINDOW) -> DataFrame:
     kept = [c for c in documents.columns if c != "n_removed_lines"]
     return joined.select(
         *(after.alias(c) if c == "text" else F.col("document").getField(c).alias(c) for c in kept),
-        F.when(F.col("starts").isNull(), 0).otherwise(lines).alias("n_removed_lines"),
+        F.when(F.col("runs").isNull(), 0).otherwise(lines).alias("n_removed_lines"),
     )

@@ -70,6 +70,14 @@ def test_repeated_lines_go_where_they_occur_later(spark):
     assert line_dedup.dedup_lines(df.limit(0)).count() == 0
 
 
+def test_a_single_line_goes_if_it_is_long(spark):
+    notice, unspaced = " ".join(prose(2, 9)), "漢字" * 40
+    halves = "a b c d\ne f g h"
+    texts = [f"one\n{notice}\n{unspaced}\n{halves}", f"two\n{notice}\nthree\n{unspaced}", f"one\nfour\n{halves}\ntwo", "a b c d\nfive"]
+    rows = {r.doc_id: r for r in line_dedup.dedup_lines(documents(spark, *texts)).collect()}
+    assert [rows[i].text for i in range(4)] == [texts[0], "two\nthree", "one\nfour\ntwo", "a b c d\nfive"]
+
+
 def test_items_are_found_inside_long_documents(spark):
     item, short = prose(3, 40), prose(4, 12)
     df = documents(
