@@ -1,10 +1,8 @@
 """Delete runs of lines that an earlier document, or the same one, already has.
 
-Every window of consecutive lines is named by the least of its line hashes, its
-fingerprint. A run that occurs twice has the same windows in both places, so its
-fingerprints occur twice as well: fingerprints found once rule out most windows
-without comparing them. Windows around shared fingerprints are then compared whole,
-which carries each match as far as it goes in both directions.
+Windows of consecutive lines are named by the hash of the whole window and matched with
+the first one of that name. A longer run is a row of overlapping windows, which carries
+each match as far as it goes in both directions.
 
 All steps are built-in Spark functions. Occurrences are matched with the first one
 only, so a line that a third of all documents hold costs one row each.
@@ -30,7 +28,7 @@ def _words(line: Column) -> Column:
 
 
 def _windows(lines: Column, size: int, least_words: int) -> Column:
-    """All runs that count if repeated: start, length, fingerprint with its place, and hash.
+    """All runs that count if repeated: start, length and hash.
 
     These are the runs of ``size`` lines with words, and shorter ones of ``least_words``
     words. A run whose lines all count by themselves is left out.
@@ -51,15 +49,8 @@ def _windows(lines: Column, size: int, least_words: int) -> Column:
         return inside & (enough | F.lit(length == size)) & F.exists(words, lambda n: n < least_words)
 
     def window(held: Column, start: Column, length: int) -> Column:
-        run = F.slice(held, start + 1, length).getField("hash")
-        least = F.array_min(run)
-        return F.struct(
-            start.alias("start"),
-            F.lit(length).alias("length"),
-            least.alias("fingerprint"),
-            (start + F.array_position(run, least)).alias("place"),
-            F.xxhash64(run).alias("run"),
-        )
+        run = F.xxhash64(F.slice(held, start + 1, length).getField("hash"))
+        return F.struct(start.alias("start"), F.lit(length).alias("length"), run.alias("run"))
 
     def all_windows(held: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(held))
@@ -89,23 +80,15 @@ def repeated_runs(
         )
         .select("doc_id", "text_hash", "w.*")
     )
-    place = F.struct("doc_id", "text_hash", "place")
-    shared = (
-        windows.groupBy("fingerprint")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where(~F.col("first").eqNullSafe(F.col("last")))
-        .select("fingerprint")
-    )
-    candidates = windows.join(shared, "fingerprint", "left_semi")
     spot = F.struct("doc_id", "text_hash", "start")
     firsts = (
-        candidates.groupBy("run")
+        windows.groupBy("run")
         .agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
         .where(~F.col("first").eqNullSafe(F.col("last")))
         .select("run", "first")
     )
     return (
-        candidates.join(firsts, "run")
+        windows.join(firsts, "run")
         .where(~spot.eqNullSafe(F.col("first")))
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct("start", "length")).alias("runs"))
