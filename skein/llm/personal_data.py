@@ -35,15 +35,23 @@ _ADDRESS = re.compile(
 )
 _SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,15}$")
 
+#: Words before a login secret.
+SECRET_CUES = ("password", "passwd", "token", "api_key", "api key", "secret")
 #: Words before the number of an account or document, or before a login secret.
 ACCOUNT_CUES = (
     "iban", "account", "acct", "passport", "ssn", "social security", "tax id",
-    "customer id", "user id", "password", "passwd", "token", "api_key", "api key", "secret",
+    "customer id", "user id", *SECRET_CUES,
 )
 _ACCOUNT = re.compile(
     r"(?: ?(?:no\.?|nr\.?|number|id))?(?: ?[:=#] ?| )[\"']?(?P<value>[A-Za-z0-9](?:[ _/+.-]?[A-Za-z0-9]){0,79})"
 )
 _LEAST_ACCOUNT_DIGITS = 6
+#: A secret follows a colon or an equals sign, whatever its characters; in quotes it may hold spaces.
+_SECRET = re.compile(
+    r"""(?:[ _-]?key)?["']?[ \t]?(?::|=>?)[ \t]*"""
+    r"""(?:"(?P<double>[^"\r\n]{6,})"|'(?P<single>[^'\r\n]{6,})'|(?P<bare>[^\s"'<>,;&]{5,}[^\s"'<>,;&.]))""",
+    re.IGNORECASE,
+)
 
 
 def anchors() -> ahocorasick.Automaton:
@@ -102,6 +110,16 @@ def _grow_address(text: str, start: int, end: int, floor: int) -> Span | None:
 def _grow_account(text: str, start: int, end: int, floor: int) -> Span | None:
     if start and text[start - 1].isalnum():
         return None
+    number = _grow_number(text, end)
+    secret = _SECRET.match(text, end) if text[start:end].lower() in SECRET_CUES else None
+    if secret is None:
+        return number
+    # A number may go on behind a space, where a secret ends.
+    return max(filter(None, (number, secret.span(secret.lastgroup))), key=lambda span: span[1])
+
+
+def _grow_number(text: str, end: int) -> Span | None:
+    """The number of an account or document behind a cue that ends here."""
     found = _ACCOUNT.match(text, end)
     if found is None:
         return None

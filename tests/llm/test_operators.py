@@ -157,6 +157,21 @@ def test_personal_data_follows_its_patterns(spark):
     assert empty.spans == ""
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        # None of these logins exist; they are made up for the test.
+        ("password: hunter2.", ["hunter2"]),
+        ('{"api_key": "abcdefGHIJKL", "passwd" : "two words"}', ["abcdefGHIJKL", "two words"]),
+        ("SECRET_KEY=zyx-wvu&Token 123456 78", ["zyx-wvu", "123456 78"]),
+        ("the password is secret: no. Account: savings", []),
+    ],
+)
+def test_login_secrets_need_no_digits(text, expected):
+    spans = personal_data.find_spans(text, personal_data.anchors())
+    assert [text[begin:end] for begin, end in spans["account"]] == expected
+
+
 @pytest.mark.parametrize(
     ("url", "expected"),
     [
