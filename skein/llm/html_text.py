@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -37,7 +38,7 @@ _DROPPED = frozenset(
     " select style svg template textarea title".split()
 )
 
-#: Words in the class or id of an element that is not part of the article.
+#: Class names and ids of elements that are not part of the article.
 _DROPPED_CLASSES = frozenset(
     "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie"
     " cookies copyright disqus footer login masthead menu nav navbar navigation newsletter notice"
@@ -45,15 +46,45 @@ _DROPPED_CLASSES = frozenset(
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Words that such a name may have besides, as in "comments-area"; "has-sidebar" tells of the page.
+_NEUTRAL_WORDS = frozenset(
+    "area block body bottom box button buttons container footer header inner item left links list main"
+    " page post posts primary right secondary section site text top wrap wrapper".split()
+)
+
+#: An element with this share of a page's running text is no side matter, whatever its class.
+_MOST_TEXT = 0.8
+
 #: A start tag ends an open element of these tags: a paragraph can't hold another.
 _ENDS_BEFORE = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 
 
+@lru_cache(maxsize=10_000)
+def _names_side_matter(classes: str) -> bool:
+    """Whether one of these names, as a whole, is that of an element outside the article."""
+    for name in classes.split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words & _DROPPED_CLASSES and words <= _DROPPED_CLASSES | _NEUTRAL_WORDS:
+            return True
+    return False
+
+
 @dataclass
 class _Element:
     tag: str
     dropped: bool
     container: int
+    side: int = 0
+
+
+@dataclass
+class _Side:
+    """An element whose class says that it is not part of the article."""
+
+    parent: int
+    chars: int = 0
+    has_article: bool = False
+    has_main: bool = False
 
 
 @dataclass
@@ -79,9 +110,13 @@ class PageText(HTMLParser):
         self.blocks: list[_Block] = []
         self._open = [_Element("", False, 0)]
         self._links = 0
+        self._sides = [_Side(0)]
+        self._has_article = False
+        self._in_sides: list[tuple[_Block, int, int, int]] = []
         self._new_block()
         self.feed(html)
         self.close()
+        self._drop_sides()
         self._score()
 
     def _new_block(self) -> None:
@@ -107,19 +142,52 @@ class PageText(HTMLParser):
             label = ".".join([tag, *sorted(set(re.findall(r"[a-z]+", classes)))])
             self.containers.append(_Container(parent.container, label))
             container = len(self.containers) - 1
-        self._open.append(_Element(tag, parent.dropped or self._is_dropped(tag, classes), container))
+        side = parent.side
+        if _names_side_matter(classes):
+            if tag not in ("html", "body", "article", "main", "header"):
+                self._sides.append(_Side(side))
+                side = len(self._sides) - 1
+        elif tag in ("article", "main") and not parent.dropped:
+            self._note_article(tag, side)
+        self._open.append(_Element(tag, parent.dropped or self._is_dropped(tag), container, side))
         self._links += tag == "a"
         if tag in _BLOCKS:
             self._new_block()
 
-    def _is_dropped(self, tag: str, classes: str) -> bool:
-        if tag in _DROPPED:
-            return True
+    def _is_dropped(self, tag: str) -> bool:
         if tag == "header":
             return not any(e.tag in ("article", "main") for e in self._open)
-        if tag in ("html", "body", "article", "main"):
-            return False
-        return not _DROPPED_CLASSES.isdisjoint(re.findall(r"[a-z]+", classes))
+        return tag in _DROPPED
+
+    def _note_article(self, tag: str, side: int) -> None:
+        self._has_article |= side == 0
+        while side:
+            self._sides[side].has_article = True
+            self._sides[side].has_main |= tag == "main"
+            side = self._sides[side].parent
+
+    def _drop_sides(self) -> None:
+        """Take out the text of side matter.
+
+        An element that holds the main element stays, and if no article lies outside such
+        elements, so does one with an article or most of the text.
+        """
+        if not self._in_sides:
+            return
+        running = sum(sum(map(len, b.parts)) - b.linked for b in self.blocks)
+        for block, at, linked, side in self._in_sides:
+            self._sides[side].chars += len(block.parts[at]) - linked
+        for side in reversed(self._sides[1:]):
+            self._sides[side.parent].chars += side.chars
+        dropped = [False]
+        for side in self._sides[1:]:
+            holds_text = side.has_article or side.chars > _MOST_TEXT * running
+            kept = side.has_main or (holds_text and not self._has_article)
+            dropped.append(dropped[side.parent] or not kept)
+        for block, at, linked, side in self._in_sides:
+            if dropped[side]:
+                block.parts[at] = ""
+                block.linked -= linked
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -150,8 +218,11 @@ class PageText(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].dropped:
             block = self.blocks[-1]
+            linked = len(data) * (self._links > 0)
+            if self._open[-1].side:
+                self._in_sides.append((block, len(block.parts), linked, self._open[-1].side))
             block.parts.append(data)
-            block.linked += len(data) * (self._links > 0)
+            block.linked += linked
 
     def _score(self) -> None:
         """Text counts for its container, and less for each one further out; links don't."""

@@ -207,6 +207,21 @@ def test_page_text_is_the_article(spark):
     assert rows == {1: article, 2: "", 3: article}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'><article>{}</article><div class='sidebar-left'>Side</div></div>",
+        "<div class='comments-open'><div class='post'>{}</div><div id='comments-area'>First!</div></div>",
+        "<div class='widget'><article>{}</article></div><div class='ad'>Buy this</div>",
+        "<div class='widget'>{}</div><div class='ad'>Buy</div>",
+        "<article>{}</article><div class='comments'><article class='comment'>Long answer. Long answer.</article></div>",
+    ],
+)
+def test_class_names_do_not_drop_the_article(page):
+    parsed = html_text.PageText(page.format("<p>The text of the article.</p>"))
+    assert parsed.text_in(parsed.best_path()) == "The text of the article."
+
+
 def test_toxic_words_are_learned_and_found(spark):
     texts = [" ".join([*prose(i, 60), *(["vilefoo", "nastybar"][i % 2 : i % 2 + 1] if i % 4 == 0 else [])]) for i in range(400)]
     df = documents(spark, *texts, None)
