@@ -55,6 +55,11 @@ _NEUTRAL_WORDS = frozenset(
 #: An element with this share of a page's running text is no side matter, whatever its class.
 _MOST_TEXT = 0.8
 
+#: Characters outside links that make a block a paragraph.
+_PARAGRAPH = 40
+#: A container is part of the one around it if that has so many times its text.
+_MORE_TEXT = 1.2
+
 #: A start tag ends an open element of these tags: a paragraph can't hold another.
 _ENDS_BEFORE = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 
@@ -91,7 +96,10 @@ class _Side:
 class _Container:
     parent: int
     label: str
+    tag: str = ""
     score: float = 0.0
+    chars: int = 0
+    has_paragraph: bool = False
 
 
 @dataclass
@@ -140,7 +148,7 @@ class PageText(HTMLParser):
         container = parent.container
         if tag in _CONTAINERS:
             label = ".".join([tag, *sorted(set(re.findall(r"[a-z]+", classes)))])
-            self.containers.append(_Container(parent.container, label))
+            self.containers.append(_Container(parent.container, label, tag))
             container = len(self.containers) - 1
         side = parent.side
         if _names_side_matter(classes):
@@ -229,21 +237,43 @@ class PageText(HTMLParser):
         for block in self.blocks:
             plain = sum(map(len, block.parts)) - 2 * block.linked
             at, share = block.container, 1
+            self.containers[at].chars += max(0, plain)
+            self.containers[at].has_paragraph |= plain >= _PARAGRAPH
             while at > 0 and share <= 5:
                 self.containers[at].score += max(0, plain) / share
                 at, share = self.containers[at].parent, share + 1
+        for container in reversed(self.containers[1:]):
+            self.containers[container.parent].chars += container.chars
 
     def best_path(self) -> str | None:
-        """The labels down to the container with most text; the outer one among equals."""
+        """The labels down to the article around the container with most text."""
         at = max(range(len(self.containers)), key=lambda i: self.containers[i].score)
         if self.containers[at].score <= 0:
             return None
+        at = self._article_around(at)
         labels = []
         while at > 0:
             labels.append(self.containers[at].label)
             at = self.containers[at].parent
         return "/".join(reversed(labels))
 
+    def _article_around(self, at: int) -> int:
+        """The outermost article or main element, or else container, that a text goes on in.
+
+        A part of an article can hold most of its text, but not its title and lead.
+        """
+        around = [at]
+        while self.containers[around[-1]].parent > 0:
+            around.append(self.containers[around[-1]].parent)
+        named = [i for i in around if self.containers[i].tag in ("article", "main")]
+        if named:
+            return named[-1]
+        for outer in around[1:]:
+            container = self.containers[outer]
+            if container.has_paragraph or container.chars >= _MORE_TEXT * self.containers[at].chars:
+                at = outer
+        return at
+
     def text_in(self, path: str) -> str | None:
         """The blocks in all containers of this path, or None if the page has none."""
         labels = path.split("/")

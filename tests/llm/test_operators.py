@@ -222,6 +222,21 @@ def test_class_names_do_not_drop_the_article(page):
     assert parsed.text_in(parsed.best_path()) == "The text of the article."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h1>{}</h1><p>{}</p><div class='entry-content'><p>{}</p></div></article>",
+        "<main><h1>{}</h1><article><p>{}</p><p>{}</p></article></main>",
+        "<div><p>Top</p></div><div class='post'><p>{}</p><p>{}</p><blockquote>{}</blockquote></div>",
+        "<div><p>Top</p></div><div class='post'><h1>{}</h1><div class='lead'>{}</div><div class='text'>{}</div></div>",
+    ],
+)
+def test_title_and_lead_belong_to_the_article(page):
+    parts = [" ".join(prose(n, words)) for n, words in ((20, 12), (21, 30), (22, 120))]
+    parsed = html_text.PageText(page.format(*parts))
+    assert parsed.text_in(parsed.best_path()) == "\n\n".join(parts)
+
+
 def test_toxic_words_are_learned_and_found(spark):
     texts = [" ".join([*prose(i, 60), *(["vilefoo", "nastybar"][i % 2 : i % 2 + 1] if i % 4 == 0 else [])]) for i in range(400)]
     df = documents(spark, *texts, None)
