@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.batches import groups
@@ -143,18 +143,18 @@ def _chain_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], schema=schema)
 
 
-def align(left: str, right: str) -> tuple[int, int, int, int, int, float] | None:
-    """The passage that two texts share: its borders in both, its words, and how many agree.
+def align(left: str, right: str) -> list[tuple[int, int, int, int, int, float]]:
+    """The passages that two texts share: borders in both, words, and the share that agrees.
 
     Runs of three words that occur once in each text anchor the alignment; the longest
-    sequence of them in the order of both is kept. It ends where LONGEST_BREAK words in a
-    row do not agree. Borders are code points.
+    sequence of them in the order of both is kept. A passage ends where LONGEST_BREAK words
+    in a row do not agree. Borders are code points.
     """
     words = words_of(pa.array([left, right]))
     cut = words.bounds[1]
     parts = words.hashes[:cut], words.hashes[cut:]
     if min(map(len, parts)) < _ALIGN_WORDS:
-        return None
+        return []
     runs = []
     for part in parts:
         hashes, _ = shingles_of(part, np.array([0, len(part)]), _ALIGN_WORDS)
@@ -167,23 +167,21 @@ def align(left: str, right: str) -> tuple[int, int, int, int, int, float] | None
     kept = _longest_increasing(ys)
     xs, ys = xs[kept], ys[kept]
     if not len(xs):
-        return None
+        return []
     breaks = np.flatnonzero((np.diff(xs) > LONGEST_BREAK) | (np.diff(ys) > LONGEST_BREAK)) + 1
-    segments = zip([0, *breaks], [*breaks, len(xs)], strict=True)
-    begin, end = max(segments, key=lambda s: s[1] - s[0])
-    xs, ys = xs[begin:end], ys[begin:end]
-    agreeing = np.zeros(len(parts[0]), dtype=bool)
-    for step in range(_ALIGN_WORDS):
-        agreeing[xs + step] = True
-    last_x, last_y = xs[-1] + _ALIGN_WORDS - 1, ys[-1] + _ALIGN_WORDS - 1
-    longest = max(last_x - xs[0], last_y - ys[0]) + 1
     chars = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
-    borders = [
-        int(chars[edge]) for edge in (words.starts[xs[0]], words.ends[last_x], words.starts[cut + ys[0]], words.ends[cut + last_y])
-    ]
-    borders[2] -= len(left)
-    borders[3] -= len(left)
-    return (*borders, int(last_x - xs[0] + 1), float(agreeing.sum() / longest))
+    found = []
+    for begin, end in zip([0, *breaks], [*breaks, len(xs)], strict=True):
+        first_x, first_y = xs[begin], ys[begin]
+        last_x, last_y = xs[end - 1] + _ALIGN_WORDS - 1, ys[end - 1] + _ALIGN_WORDS - 1
+        agreeing = np.unique(xs[begin:end, None] + np.arange(_ALIGN_WORDS)).size
+        longest = max(last_x - first_x, last_y - first_y) + 1
+        edges = words.starts[first_x], words.ends[last_x], words.starts[cut + first_y], words.ends[cut + last_y]
+        borders = [int(chars[edge]) for edge in edges]
+        borders[2] -= len(left)
+        borders[3] -= len(left)
+        found.append((*borders, int(last_x - first_x + 1), float(agreeing / longest)))
+    return found
 
 
 def _longest_increasing(values: np.ndarray) -> np.ndarray:
@@ -210,10 +208,24 @@ def _align_texts(lefts: pa.Array, rights: pa.Array) -> pa.Array:
     rows = []
     for left, right in zip(lefts, rights, strict=True):
         found = align(left.as_py() or "", right.as_py() or "")
-        rows.append(found and dict(zip(names, found, strict=True)))
-    return pa.array(
-        rows, pa.struct([(n, pa.float64() if n == "agreement" else pa.int32()) for n in names])
-    )
+        rows.append([dict(zip(names, passage, strict=True)) for passage in found])
+    passage = pa.struct([(n, pa.float64() if n == "agreement" else pa.int32()) for n in names])
+    return pa.array(rows, pa.list_(passage))
+
+
+def _widest(found: Column) -> Column:
+    """The passages of two documents that lie in no other one of them; chains can overlap."""
+
+    def holds(outer: Column, inner: Column) -> Column:
+        return (
+            (outer != inner)
+            & (outer.begin <= inner.begin)
+            & (outer.end >= inner.end)
+            & (outer.other_begin <= inner.other_begin)
+            & (outer.other_end >= inner.other_end)
+        )
+
+    return F.filter(found, lambda inner: ~F.exists(found, lambda outer: holds(outer, inner)))
 
 
 def shared_passages(
@@ -283,24 +295,25 @@ def shared_passages(
     )
     align_texts = F.arrow_udf(
         _align_texts,
-        "begin int, end int, other_begin int, other_end int, n_words int, agreement double",
+        "array<struct<begin: int, end: int, other_begin: int, other_end: int, n_words: int, agreement: double>>",
     )
-    aligned = texts.select("chain", align_texts("left", "right").alias("a")).where(
+    aligned = texts.select("chain", F.explode(align_texts("left", "right")).alias("a")).where(
         (F.col("a.n_words") >= least_words) & (F.col("a.agreement") >= least_agreement)
     )
     before = F.greatest(F.col("begin") - MARGIN, F.lit(0))
     other_before = F.greatest(F.col("other_begin") - MARGIN, F.lit(0))
+    passage = F.struct(
+        (before + F.col("a.begin")).alias("begin"),
+        (before + F.col("a.end")).alias("end"),
+        (other_before + F.col("a.other_begin")).alias("other_begin"),
+        (other_before + F.col("a.other_end")).alias("other_end"),
+        F.col("a.n_words").alias("n_words"),
+        F.col("a.agreement").alias("agreement"),
+    )
     return (
         chains.join(aligned, "chain")
-        .select(
-            "doc_id",
-            "other_id",
-            (before + F.col("a.begin")).alias("begin"),
-            (before + F.col("a.end")).alias("end"),
-            (other_before + F.col("a.other_begin")).alias("other_begin"),
-            (other_before + F.col("a.other_end")).alias("other_end"),
-            F.col("a.n_words").alias("n_words"),
-            F.col("a.agreement").alias("agreement"),
-        )
-        .distinct()
+        .groupBy(*pair)
+        .agg(F.collect_set(passage).alias("found"))
+        .select(*pair, F.explode(_widest(F.col("found"))).alias("a"))
+        .select(*pair, "a.*")
     )

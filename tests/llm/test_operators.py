@@ -106,6 +106,13 @@ def test_fuzzy_passages_are_found_with_their_borders(spark):
     assert texts[0][rows[0].other_begin : rows[0].other_end] == " ".join(shared)
 
 
+def test_neighbouring_passages_are_rows_of_their_own(spark):
+    first, second = prose(31, 60), prose(32, 70)
+    texts = [" ".join([*prose(n, 50), *first, *prose(n + 1, 40), *second, *prose(n + 2, 50)]) for n in (33, 36)]
+    rows = passages.shared_passages(documents(spark, *texts)).collect()
+    assert sorted(texts[1][r.begin : r.end] for r in rows) == sorted([" ".join(first), " ".join(second)])
+
+
 def test_chains_keep_the_order_of_both_texts():
     assert passages.chain([0, 50, 100, 150], [10, 60, 5, 160])[0] == [0, 1, 3]
 
