@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from skein.llm import (
     byte_bpe,
+    collocations,
     decontaminate,
+    hilbert_shards,
     html_text,
     jaccard_join,
     line_dedup,
@@ -114,3 +116,34 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .select("page_id", "host", "path", "judged.*")
     )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 24 shards along a curve through length, language and source.
+
+    ``law`` says that the shards hold equally many rows, to one row.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    rows = documents.select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+    placed = hilbert_shards.shard_rows(rows, ["lang", "source", "size"], 24, "doc_id")
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
