@@ -2,8 +2,8 @@
 
 Each task counts phrases in a trie of word ids whose leaves are hash tables. A table
 that grows too large bursts into one for each next word, and when the trie holds too many
-phrases, its largest subtrees leave it as sorted runs. Spark brings the runs of a prefix
-together and adds them up.
+phrases, its largest subtrees leave it as sorted runs. Spark partitions the runs by prefix
+and last word, so that a prefix of very many phrases is spread, and adds them up.
 
 Most phrases are rare, and a phrase is never more frequent than its parts. So words
 and pairs are counted first, and longer phrases are only counted if all their pairs may be
@@ -13,7 +13,9 @@ never change a result. Counts are exact at every size.
 
 from __future__ import annotations
 
+import itertools
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,7 +43,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _ID_BITS = 21
 _ID_MASK = (1 << _ID_BITS) - 1
 _PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_RUN_SCHEMA = "lang string, prefix string, phrase string, slot long, n long"
+_RUN_SCHEMA = "lang string, prefix string, last string, n long"
 _SALTS = 8
 
 
@@ -51,7 +53,7 @@ class PhraseTrie:
     The ids of the others take 21 bits each, the second word's lowest; 0 stands for no word.
     """
 
-    def __init__(self, most: int = 600_000, burst: int = 4096) -> None:
+    def __init__(self, most: int = 400_000, burst: int = 4096) -> None:
         self.root: dict[int, dict] = {}
         self.sizes: dict[int, int] = {}
         self.burst_words: set[int] = set()
@@ -126,26 +128,30 @@ class Vocabulary:
     """Ids from 1 for the words of each language that a task has met, with a hash for each."""
 
     def __init__(self) -> None:
-        self.ids: dict[tuple[str, str], int] = {}
+        new_id = itertools.count(1).__next__
+        self.ids: dict[str, dict[str, int]] = defaultdict(lambda: defaultdict(new_id))
         self.langs: list[str] = [""]
         self.words: list[str] = [""]
         self.hashes = np.zeros(1, np.uint64)
 
     def ids_of(self, langs: list[str], words: pa.Array) -> np.ndarray:
-        """The ids of words given with the language of each."""
-        ids, known = self.ids, len(self.words)
-        found = np.array([ids.setdefault(pair, len(ids) + 1) for pair in zip(langs, words.to_pylist(), strict=True)], np.int64)
-        added = np.flatnonzero(found >= known)
-        # Each pair occurs once, so new ids rise in order.
-        new_words = words.take(pa.array(added))
-        self.words.extend(new_words.to_pylist())
-        self.langs.extend(langs[i] for i in added)
-        lang_hashes = np.array([zlib.crc32(langs[i].encode()) for i in added], np.uint64)
-        self.hashes = np.concatenate((self.hashes, mix(words_of(new_words).hashes + lang_hashes)))
+        """The ids of words given with the language of each; no word is given twice."""
+        texts = words.to_pylist()
+        found = np.array([self.ids[lang][word] for lang, word in zip(langs, texts, strict=True)], np.int64)
+        # New ids rise in the order of the words.
+        added = np.flatnonzero(found >= len(self.words))
+        new_langs = [langs[i] for i in added]
+        self.words.extend(texts[i] for i in added)
+        self.langs.extend(new_langs)
+        self.hashes = np.concatenate((self.hashes, _lang_hashes(new_langs) + words_of(words.take(pa.array(added))).hashes))
         return found
 
     def is_full(self) -> bool:
-        return len(self.words) > _ID_MASK // 2
+        return len(self.words) > 250_000
+
+
+def _lang_hashes(langs: list[str]) -> np.ndarray:
+    return mix(np.array([zlib.crc32(lang.encode()) for lang in langs], np.uint64))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -197,22 +203,20 @@ def _phrases(ids: np.ndarray, piece: np.ndarray, sizes: tuple[int, ...], frequen
 
 
 def _run_batch(run: tuple[np.ndarray, np.ndarray, np.ndarray], vocabulary: Vocabulary) -> pa.RecordBatch:
-    """A spilled run with its phrases and their prefixes, all words but the last, as text."""
+    """A spilled run as text: all words but the last, and the last, null for a single word."""
     first, rest, counts = run
     words = pa.array(vocabulary.words, pa.large_string())
     columns = [first] + [(rest >> (_ID_BITS * step)) & _ID_MASK for step in range(LONGEST - 1)]
-    present = [column > 0 for column in columns]
-    prefix = phrase = words.take(pa.array(first))
-    for column, here in zip(columns[1:], present[1:], strict=True):
-        longer = pc.binary_join_element_wise(phrase, words.take(pa.array(column)), pa.scalar(" ", pa.large_string()))
-        prefix = pc.if_else(pa.array(here), phrase, prefix)
-        phrase = pc.if_else(pa.array(here), longer, phrase)
-    pair_hash = mix(vocabulary.hashes[first] * _PAIR_FACTOR + vocabulary.hashes[columns[1]])
-    slots = (pair_hash % np.uint64(PAIR_BITS)).astype(np.int64)
+    prefix = words.take(pa.array(first))
+    last = pa.nulls(len(first), pa.large_string())
+    for column in columns[1:]:
+        here = pa.array(column > 0)
+        longer = pc.binary_join_element_wise(prefix, last, pa.scalar(" ", pa.large_string()))
+        prefix = pc.if_else(pc.and_(here, last.is_valid()), longer, prefix)
+        last = pc.if_else(here, words.take(pa.array(column)), last)
     langs = pa.array(vocabulary.langs, pa.string()).take(pa.array(first))
     return pa.record_batch(
-        [langs, prefix.cast(pa.string()), phrase.cast(pa.string()), pa.array(slots), pa.array(counts)],
-        names=["lang", "prefix", "phrase", "slot", "n"],
+        [langs, prefix.cast(pa.string()), last.cast(pa.string()), pa.array(counts)], names=["lang", "prefix", "last", "n"]
     )
 
 
@@ -223,7 +227,7 @@ def _runs(sizes: tuple[int, ...], pair_bits: np.ndarray | None):
         trie, vocabulary = PhraseTrie(), Vocabulary()
         for batch in batches:
             begin = 0
-            for texts in pieces(batch.column("text"), 2_000_000):
+            for texts in pieces(batch.column("text"), 1_000_000):
                 langs = batch.column("lang").slice(begin, len(texts)).dictionary_encode()
                 begin += len(texts)
                 words, text, piece = split_words(texts)
@@ -252,14 +256,23 @@ def _runs(sizes: tuple[int, ...], pair_bits: np.ndarray | None):
 
 
 def _merged(documents: DataFrame, sizes: tuple[int, ...], pair_bits: np.ndarray | None) -> DataFrame:
+    """The exact count of every phrase of these sizes in each language."""
     runs = documents.mapInArrow(_runs(sizes, pair_bits), _RUN_SCHEMA)
-    by_prefix = runs.repartition("lang", "prefix")
-    return by_prefix.groupBy("lang", "prefix", "phrase", "slot").agg(F.sum("n").alias("n")).drop("prefix")
+    keys = ["lang", "prefix", "last"]
+    # Tasks have added up what they can: shuffle first, then add.
+    return runs.repartition(*keys).groupBy(*keys).agg(F.sum("n").alias("n"))
+
 
+def _slots_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = words_of(batch.column("phrase")).hashes + np.repeat(_lang_hashes(batch.column("lang").to_pylist()), 2)
+        yield pa.record_batch([pa.array(_pair_slots(hashes)[::2])], names=["slot"])
 
-def _bit_table(slots: DataFrame) -> np.ndarray:
-    """The set slots as a table of PAIR_BITS bits; each row that comes here holds 4 KB of it."""
+
+def _bit_table(pairs: DataFrame) -> np.ndarray:
+    """A table of PAIR_BITS bits with those of all pairs set; each row that comes here holds 4 KB of it."""
     place = F.col("slot") + 1
+    slots = pairs.select("lang", "phrase").mapInArrow(_slots_of_pairs, "slot long")
     maps = slots.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     table = np.zeros(PAIR_BITS // 8, dtype=np.uint8)
     for part, bits in maps.toLocalIterator():
@@ -276,18 +289,20 @@ def phrase_counts(documents: DataFrame, least: int) -> tuple[DataFrame, DataFram
     run = run_folder(documents.sparkSession, "collocations")
     read = documents.sparkSession.read
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    is_pair = F.contains("phrase", F.lit(" "))
+    is_frequent = F.col("n") >= least
+    phrase = F.concat_ws(" ", "prefix", "last")
     short = _merged(texts, (1, 2), None)
-    # Rare words are kept as one number for each language and slot, as all words count.
-    kept = F.when(is_pair | (F.col("n") >= least), F.col("phrase"))
-    short = short.where(~is_pair | (F.col("n") >= least)).groupBy("lang", kept.alias("phrase"), F.when(is_pair, F.col("slot")).alias("slot"))
-    short.agg(F.sum("n").alias("n")).write.parquet(f"{run}/short")
+    # All words count for a language, so the rare ones are kept as one number.
+    words_and_pairs = short.where(F.col("last").isNull() | is_frequent).select(
+        "lang", F.when(is_frequent, phrase).alias("phrase"), F.col("last").isNull().alias("is_word"), "n"
+    )
+    words_and_pairs.groupBy("lang", "phrase", "is_word").agg(F.sum("n").alias("n")).write.parquet(f"{run}/short")
     short = read.parquet(f"{run}/short")
-    pair_bits = _bit_table(short.where("slot IS NOT NULL").select("slot"))
-    _merged(texts, tuple(range(3, LONGEST + 1)), pair_bits).where(F.col("n") >= least).write.parquet(f"{run}/long")
-    found = short.where("phrase IS NOT NULL").drop("slot").unionByName(read.parquet(f"{run}/long").drop("slot"))
-    totals = short.where("slot IS NULL").groupBy("lang").agg(F.sum("n").alias("n"))
-    return found, totals
+    pair_bits = _bit_table(short.where("NOT is_word"))
+    long = _merged(texts, tuple(range(3, LONGEST + 1)), pair_bits).where(is_frequent)
+    long.select("lang", phrase.alias("phrase"), "n").write.parquet(f"{run}/long")
+    found = short.where("phrase IS NOT NULL").drop("is_word").unionByName(read.parquet(f"{run}/long"))
+    return found, short.where("is_word").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _exact(n: Column | str) -> Column:
