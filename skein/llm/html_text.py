@@ -34,7 +34,7 @@ _CONTAINERS = frozenset("article blockquote body div html main section table tbo
 
 #: Elements that never hold main text.
 _DROPPED = frozenset(
-    "aside button canvas datalist dialog footer form head iframe math menu nav noscript object script"
+    "aside button canvas datalist dialog footer head iframe menu nav noscript object script"
     " select style svg template textarea title".split()
 )
 
@@ -49,7 +49,7 @@ _DROPPED_CLASSES = frozenset(
 #: Words that such a name may have besides, as in "comments-area"; "has-sidebar" tells of the page.
 _NEUTRAL_WORDS = frozenset(
     "area block body bottom box button buttons container footer header inner item left links list main"
-    " page post posts primary right secondary section site text top wrap wrapper".split()
+    " page post posts primary reader readers right secondary section site text top user users visitor wrap wrapper".split()
 )
 
 #: An element with this share of a page's running text is no side matter, whatever its class.
@@ -84,7 +84,7 @@ class _Element:
 
 @dataclass
 class _Side:
-    """An element whose class says that it is not part of the article."""
+    """A form, or an element whose class says that it is not part of the article."""
 
     parent: int
     chars: int = 0
@@ -151,7 +151,8 @@ class PageText(HTMLParser):
             self.containers.append(_Container(parent.container, label, tag))
             container = len(self.containers) - 1
         side = parent.side
-        if _names_side_matter(classes):
+        # Some pages lie in one form as a whole.
+        if tag == "form" or _names_side_matter(classes):
             if tag not in ("html", "body", "article", "main", "header"):
                 self._sides.append(_Side(side))
                 side = len(self._sides) - 1

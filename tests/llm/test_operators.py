@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import time
 
 import pytest
 import tiktoken
@@ -164,6 +166,38 @@ def test_personal_data_follows_its_patterns(spark):
     assert empty.spans == ""
 
 
+def test_formulas_are_text():
+    parsed = html_text.PageText("<article><p>The area is <math><mn>5</mn></math> metres.</p></article>")
+    assert parsed.text_in(parsed.best_path()) == "The area is 5 metres."
+
+
+def test_personal_data_equals_plain_patterns():
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(found):
+        return re.sub("[^0-9]", "", found)
+
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(n) <= 255 for n in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    pick, automaton = random.Random(8), personal_data.anchors()
+    for _ in range(20_000):
+        text = "".join(pick.choices(["1", "25", "4111", "0", ".", "-", " ", "@", "+", "a", "é", "(", "%"], k=pick.randint(0, 40)))
+        found = personal_data.find_spans(text, automaton)
+        for kind, (pattern, holds) in plain.items():
+            assert found[kind] == [m.span() for m in re.finditer(pattern, text) if holds(m[0])], (kind, text)
+
+
+def test_a_million_digits_are_read_once():
+    begun = time.perf_counter()
+    found = personal_data.find_spans("7" * 1_000_000 + " 10.0.0.1", personal_data.anchors())
+    assert found["ip"] == [(1_000_001, 1_000_009)] and time.perf_counter() - begun < 5
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -222,6 +256,8 @@ def test_page_text_is_the_article(spark):
         "<div class='widget'><article>{}</article></div><div class='ad'>Buy this</div>",
         "<div class='widget'>{}</div><div class='ad'>Buy</div>",
         "<article>{}</article><div class='comments'><article class='comment'>Long answer. Long answer.</article></div>",
+        "<form id='page'><article>{}</article><input name='q'></form>",
+        "<article>{}<form><p>Your name and message</p></form><div class='reader-comments'><p>First!</p></div></article>",
     ],
 )
 def test_class_names_do_not_drop_the_article(page):
