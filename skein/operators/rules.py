@@ -10,10 +10,10 @@ while their table is small and sorts both sides beyond that.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.functions import contains_word, parse_instant
+from skein.functions import contains_word, day_of, parse_instant
 
 _BETWEEN_WORDS = r"[^\p{L}\p{N}_]+"
 
@@ -107,3 +107,35 @@ def within_days(created_at: Column, as_of: str, days: int) -> Column:
     end = F.lit(as_of).cast("timestamp")
     start = F.timestamp_micros(F.unix_micros(end) - F.lit(days * 86_400_000_000))
     return F.coalesce((ts > start) & (ts <= end), F.lit(False))
+
+
+def rule_periods(changes: DataFrame) -> DataFrame:
+    """When each version of a rule was in force, from a log of its changes.
+
+    A change has ``rule_id``, ``changed_at``, ``is_deleted`` and the rule's terms. Adding a rule
+    begins its next ``version``, from 1; the rule's next change ends it. ``until`` is null while
+    it is in force.
+    """
+    of_rule = Window.partitionBy("rule_id").orderBy("changed_at", F.desc("is_deleted"))
+    added = F.sum(F.when(F.col("is_deleted"), 0).otherwise(1)).over(of_rule)
+    dated = changes.withColumns(
+        {"version": added.cast("int"), "since": F.col("changed_at"), "until": F.lead("changed_at").over(of_rule)}
+    )
+    return dated.where(~F.col("is_deleted")).drop("is_deleted", "changed_at")
+
+
+def backfill(stored: DataFrame, rules: DataFrame, media: DataFrame, days: int = 7) -> DataFrame:
+    """Stored posts of the ``days`` before each rule's ``starts_at`` that match it.
+
+    ``stored`` is partitioned by ``created_date``, and only the dates that a rule needs are
+    read. Returns distinct ``id``, ``rule_id``, ``tag`` with the earliest ``created_date``.
+    """
+    back = F.timestamp_micros(F.unix_micros("starts_at") - F.lit(days * 86_400_000_000))
+    needed = rules.select(F.explode(F.sequence(day_of(back), day_of("starts_at"))).alias("day")).distinct()
+    # One date for each day that a rule looks back to.
+    recent = stored.where(F.col("created_date").isin([row["day"] for row in needed.collect()]))
+    starting = rules.withColumn("rule_id", F.struct("rule_id", F.col("starts_at").alias("at"), back.alias("after")))
+    found = tag_posts(recent, starting, media, ["id", "created_at", "created_date"])
+    created = parse_instant("created_at")
+    in_time = (created > F.col("rule_id.after")) & (created <= F.col("rule_id.at"))
+    return found.where(in_time).groupBy("id", "rule_id.rule_id", "tag").agg(F.min("created_date").alias("created_date"))

@@ -57,7 +57,7 @@ def approx_distinct_profile(raw: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Exact row count; estimated distinct ids and texts (null counts as one value)."""
 
     def estimate(c: str):
-        has_null = F.max(F.col(c).isNull().cast("long"))
+        has_null = F.coalesce(F.max(F.col(c).isNull().cast("long")), F.lit(0))
         return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)) + has_null
 
     return raw.agg(

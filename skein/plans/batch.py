@@ -45,12 +45,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 def run_post_reports(clean: DataFrame, target: JdbcTarget | FolderTarget, stage_path: str) -> dict[str, str]:
     """Replace every post report table from the clean posts; returns table names written."""
-    staged = materialize(clean, stage_path)
-    for table, report in POST_REPORTS.items():
-        replace_table(report(staged), target, table)
+    replace_post_reports(materialize(clean, stage_path), target)
     return {table: table for table in POST_REPORTS}
 
 
+def replace_post_reports(stored: DataFrame, target: JdbcTarget | FolderTarget) -> None:
+    """Replace every post report table from stored clean posts."""
+    for table, report in POST_REPORTS.items():
+        replace_table(report(stored), target, table)
+
+
 def run_user_video_reports(users: DataFrame, media: DataFrame, target: JdbcTarget | FolderTarget) -> list[str]:
     """Replace the user metrics and video tables from the dimensions."""
     replace_table(rankings.user_metrics(users), target, "user_metrics")

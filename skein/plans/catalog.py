@@ -12,9 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators import analytics, classifiers, counts, dedup, dimensions, graph, profiles, rankings, references, rules, search, sketches
+from skein.operators import (
+    analytics,
+    classifiers,
+    counts,
+    dedup,
+    dimensions,
+    graph,
+    places,
+    profiles,
+    rankings,
+    references,
+    rules,
+    search,
+    sketches,
+)
 from skein import schemas
-from skein.plans import batch, maintenance
+from skein.plans import batch, maintenance, post_store, search_run
 from skein.plans.clean import CLEAN_COLUMNS, clean_from_tables
 from skein.sinks import files
 from skein.sinks.tables import FolderTarget
@@ -208,8 +222,8 @@ def url_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def place_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    places = dimensions.extract_places(_includes(spark, tables_dir))
-    return analytics.place_post_counts(_clean(spark, tables_dir), places)
+    known = dimensions.extract_places(_includes(spark, tables_dir))
+    return analytics.place_post_counts(_clean(spark, tables_dir), known)
 
 
 def media_engagement_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,6 +309,16 @@ def reply_thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.chain_depth(_stored(parents, "reply_parents"))
 
 
+# Places on the map
+
+
+def places_of_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located posts with every known place whose area holds their point."""
+    posts = _stored(_clean(spark, tables_dir).select("id", "geo"), "places_of_points")
+    found = dimensions.unnest_fields(_includes(spark, tables_dir).select("places"), "places", ["id", "geo"])
+    return places.places_of_points(posts, _stored(found.distinct(), "place_boxes"))
+
+
 # References, rules and search
 
 
@@ -507,9 +531,38 @@ def stream_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/lake").select("partition", "offset", "id", "created_date")
 
 
-def catch_up_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A scheduled run: drain the topic backlog into the hashtag table and stop."""
-    return _stream_totals(spark, tables_dir, "catch_up_stream", counts.hashtag_counts, ["tag"])
+def catch_up_stream(spark: SparkSession, tables_dir: str, progress: str | None = None) -> DataFrame:
+    """A scheduled run: drain the topic backlog into the hashtag table and stop.
+
+    ``progress`` is the folder that keeps the table and the offsets between runs; a run
+    on the folder of an earlier one continues where that stopped. By default it is new.
+    """
+    run = progress or run_folder(spark, "catch_up_stream")
+    reports = {"hashtag_counts": counts.hashtag_counts}
+    jobs.fan_out(_records(spark, tables_dir), reports, f"{run}/tables", f"{run}/checkpoint").awaitTermination()
+    written = jobs.read_report(spark, f"{run}/tables", "hashtag_counts", counts.hashtag_counts)
+    return jobs.totals(written, ["tag"])
+
+
+def landing_to_reports(spark: SparkSession, tables_dir: str, progress: str | None = None) -> DataFrame:
+    """The whole live run: landing files to the topic, and from there the five live reports.
+
+    Each half keeps its own progress, so either can stop, fail and go on by itself.
+    Returns the total count of every report and key.
+    """
+    run = progress or run_folder(spark, "landing_to_reports")
+    landed = stream_files(spark, table_path(tables_dir, "landing_files"), schemas.LANDING_FILE)
+    messages = jobs.to_messages(landing.landing_messages(landed))
+    jobs.write_topic(messages, f"{run}/publishing", archive=f"{run}/topic").awaitTermination()
+    records = jobs.read_archive(spark, f"{run}/topic")
+    jobs.fan_out(records, jobs.LIVE_REPORTS, f"{run}/tables", f"{run}/reporting").awaitTermination()
+    totals = {}
+    for name, report in jobs.LIVE_REPORTS.items():
+        written = jobs.read_report(spark, f"{run}/tables", name, report)
+        if name == "geo_points":
+            written = written.groupBy("author_id", "text").agg(F.count(F.lit(1)).alias("count"))
+        totals[f"stream_{name}"] = jobs.totals(written, [c for c in written.columns if c not in ("count", "batch_id")])
+    return search_run.keyed_counts(totals)
 
 
 def republish_posts_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -550,6 +603,28 @@ def landing_rule_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Scheduled runs and maintenance
 
 
+def search_to_reports(spark: SparkSession, tables_dir: str, progress: str | None = None) -> DataFrame:
+    """The whole batch run, from search responses through stored JSON to every report table.
+
+    On the folder of an earlier run, ``progress``, complete stages are not repeated.
+    Returns the rows of the nine count reports.
+    """
+    run = progress or run_folder(spark, "search_to_reports")
+    target = FolderTarget(f"{run}/tables")
+    clean, _ = search_run.run_search_reports(_pages(spark, tables_dir), run, target)
+    return search_run.keyed_counts({name: report(clean) for name, report in search_run.COUNT_REPORTS.items()})
+
+
+def all_posts_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean posts and the posts of the topic in one dated store, exposed as view ``all_posts``."""
+    run = run_folder(spark, "all_posts_store")
+    store = post_store.PostStore(spark, f"{run}/store")
+    store.merge(post_store.from_clean_posts(_clean(spark, tables_dir)), f"{run}/batch")
+    decoded = decode.decode_records(_records(spark, tables_dir))
+    jobs.merge_into(decoded, store, f"{run}/checkpoint").awaitTermination()
+    return store.posts(view="all_posts").select("id", "origin", "observed_ms", "like_count")
+
+
 def batch_post_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled run: replace all fifteen post report tables; rows per table."""
     run = run_folder(spark, "batch_post_reports")

@@ -13,6 +13,7 @@ sum per key equals the batch report over the same records.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,15 @@ from pyspark.sql.types import StructType
 from skein import schemas
 from skein.functions import array_item, day_of, parse_instant
 from skein.operators import counts, rules
+from skein.plans.post_store import PostStore, from_records
+from skein.sources.topic import stream_files
 from skein.streaming import decode, sinks
 
 Report = Callable[[DataFrame], DataFrame]
 
+# The file source forgets files older than this before the newest one, and skips them if they are new.
+_ANY_AGE = "36500d"
+
 
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
@@ -98,6 +104,18 @@ def rule_matches(posts: DataFrame, filter_rules: DataFrame, media: DataFrame) ->
     return rules.tag_posts(posts, filter_rules, media, ["partition", "offset", "id"])
 
 
+def matches_in_force(posts: DataFrame, changes: DataFrame, media: DataFrame) -> DataFrame:
+    """Each post with the rules that it meets and that were in force when it was published."""
+    periods = rules.rule_periods(changes)
+    version = F.struct("rule_id", "version", "since", "until").alias("rule_id")
+    terms = ["tag", "words", "hashtags", "has_geo", "has_images"]
+    matched = rules.tag_posts(posts, periods.select(version, *terms), media, ["partition", "offset", "id", "timestamp"])
+    in_force = (F.col("timestamp") >= F.col("rule_id.since")) & (
+        F.col("rule_id.until").isNull() | (F.col("timestamp") < F.col("rule_id.until"))
+    )
+    return matched.where(in_force).select("partition", "offset", "id", "rule_id.rule_id", "rule_id.version")
+
+
 def to_messages(posts: DataFrame) -> DataFrame:
     """Posts as topic messages: key = post id, value = the post as JSON (nulls omitted)."""
     post = F.struct(*[F.col(c) for c in decode.POST_COLUMNS])
@@ -248,6 +266,21 @@ def to_lake(records: DataFrame, out: str, checkpoint: str, available_now: bool =
     return _trigger(writer, available_now, interval).start()
 
 
+def merge_into(
+    decoded: DataFrame, store: PostStore, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Merge each micro-batch of decoded posts into the store of all posts.
+
+    A replayed batch changes nothing, as the store keeps the newest observation of each id.
+    """
+
+    def merge(posts: DataFrame, batch_id: int) -> None:
+        store.merge(from_records(posts), f"{checkpoint}-staging/{batch_id}-{uuid.uuid4().hex[:8]}")
+
+    writer = decoded.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def write_topic(
     messages: DataFrame,
     checkpoint: str,
@@ -263,3 +296,39 @@ def write_topic(
     else:
         writer = writer.format("parquet").option("path", archive)
     return _trigger(writer, available_now, None).start()
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """Stream the messages of a Parquet archive as topic records; they have no offsets."""
+    messages = stream_files(spark, archive, "key BINARY, value BINARY")
+    nothing = F.lit(None)
+    return messages.select(
+        "key",
+        "value",
+        nothing.cast("int").alias("partition"),
+        nothing.cast("long").alias("offset"),
+        nothing.cast("timestamp").alias("timestamp"),
+    )
+
+
+# Response files
+
+
+def load_response_files(
+    spark: SparkSession, folder: str, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Append the posts of new response files to ``out``, stamped with the time of their file.
+
+    The folder holds posts as JSON lines. ``last_modified`` is the modification time that
+    the file system keeps, in epoch milliseconds. Later runs read new files only, however
+    old their time is, so files may come in any order.
+    """
+    modified = F.unix_millis("_metadata.file_modification_time").alias("last_modified")
+    posts = spark.readStream.schema(schemas.POST).option("maxFileAge", _ANY_AGE).json(folder)
+    writer = (
+        posts.select("*", modified)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now, interval).start()

@@ -26,7 +26,12 @@ def read_post_files(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 def landing_messages(files: DataFrame) -> DataFrame:
     """Files holding a post: path, the post fields, and the matched rule tags in file order."""
-    message = F.from_json("content", schemas.LANDING_MESSAGE, {"mode": "PERMISSIVE"})
+    # The message is parsed as the only element of an array: the parser would take a truncated
+    # message, or overlook text after one.
+    wrapped = F.concat(F.lit('{"only":['), F.col("content"), F.lit('],"complete":true}'))
+    schema = f"STRUCT<only: ARRAY<{schemas.LANDING_MESSAGE}>, complete: BOOLEAN>"
+    whole = F.from_json(wrapped, schema, {"mode": "PERMISSIVE"})
+    message = F.when(whole["complete"] & (F.size(whole["only"]) == 1), F.get(whole["only"], 0))
     parsed = files.select("path", message.alias("m"))
     return parsed.where(F.col("m.data.id").isNotNull()).select(
         "path", "m.data.*", F.col("m.matching_rules.tag").alias("tags")
