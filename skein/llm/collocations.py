@@ -61,8 +61,12 @@ class PhraseTrie:
 
     def add(self, first: np.ndarray, rest: np.ndarray) -> None:
         """Count each phrase once for every place in the arrays."""
-        order = np.lexsort((rest, first))
-        first, rest = first[order], rest[order]
+        if len(rest) and rest.max() <= _ID_MASK:
+            packed = np.sort((first << _ID_BITS) | rest)
+            first, rest = packed >> _ID_BITS, packed & _ID_MASK
+        else:
+            order = np.lexsort((rest, first))
+            first, rest = first[order], rest[order]
         new = np.ones(len(first), dtype=bool)
         new[1:] = (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])
         at = np.flatnonzero(new)
