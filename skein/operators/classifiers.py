@@ -49,10 +49,15 @@ class TextModel:
         self.hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
         indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc").fit(train)
         self.labels = list(indexer.labelsArray[0])
-        self.model = learner.fit(self.hashing.transform(indexer.transform(train)))
+        self.model = learner.fit(self.hashing.transform(indexer.transform(train))) if self.labels else None
 
     def predict(self, df: DataFrame, out: str) -> DataFrame:
-        """Score every row of ``df`` (which has ``terms``); adds ``out`` and ``probability``."""
+        """Score every row of ``df`` (which has ``terms``); adds ``out`` and ``probability``.
+
+        If there was nothing to learn from, ``out`` is null.
+        """
+        if self.model is None:
+            return df.withColumn(out, F.lit(None).cast("string"))
         scored = self.model.transform(self.hashing.transform(df))
         return IndexToString(inputCol="prediction", outputCol=out, labels=self.labels).transform(scored)
 

@@ -28,7 +28,7 @@ from skein.operators import (
     sketches,
 )
 from skein import schemas
-from skein.plans import batch, maintenance, post_store, search_run
+from skein.plans import batch, maintenance, post_store, rollups, search_run
 from skein.plans.clean import CLEAN_COLUMNS, clean_from_tables
 from skein.sinks import files
 from skein.sinks.tables import FolderTarget
@@ -58,6 +58,11 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_from_tables(_raw(spark, tables_dir), _includes(spark, tables_dir))
 
 
+def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean posts with all their fields."""
+    return _clean(spark, tables_dir)
+
+
 def _stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once for a job that reads it several times."""
     return batch.materialize(df, f"{run_folder(df.sparkSession, job)}/input")
@@ -388,6 +393,13 @@ def approx_distinct_authors_per_hashtag(spark: SparkSession, tables_dir: str) ->
     return sketches.approx_distinct_authors_per_hashtag(_clean(spark, tables_dir))
 
 
+def hashtag_author_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct authors of each hashtag over seven days, estimated from stored hourly roll-ups."""
+    store = rollups.RollupStore(spark, f"{run_folder(spark, 'hashtag_author_rollups')}/rollups")
+    store.load(_clean(spark, tables_dir).select("created_at", "author_id", "entities"))
+    return rollups.authors_by_day(store.rollups())
+
+
 def approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_top_hashtags(_clean(spark, tables_dir))
 
@@ -528,7 +540,8 @@ def stream_dedup_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_to_lake")
     jobs.to_lake(_records(spark, tables_dir), f"{run}/lake", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/lake").select("partition", "offset", "id", "created_date")
+    columns = "partition INT, offset BIGINT, id STRING, created_date DATE"
+    return spark.read.schema(columns).parquet(f"{run}/lake")
 
 
 def catch_up_stream(spark: SparkSession, tables_dir: str, progress: str | None = None) -> DataFrame:
@@ -663,6 +676,8 @@ def upsert_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     users = _users(spark, tables_dir)
     cut = maintenance.median_version(raw)
+    if cut is None:
+        return raw.limit(0).select("id", "last_modified", "author_id", "public_metrics")
     version = dedup.with_numeric_version(raw)
     older = version.where(F.col(dedup.VERSION) <= cut).drop(dedup.KEY, dedup.VERSION)
     newer = version.where(F.col(dedup.VERSION) > cut).drop(dedup.KEY, dedup.VERSION)
@@ -685,8 +700,7 @@ def upsert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{run}/users"
     maintenance.merge_users(spark, path, first_half, 1, f"{run}/staging-1")
     maintenance.merge_users(spark, path, second_half, 2, f"{run}/staging-2")
-    users = spark.read.parquet(path)
-    return users.select(
+    return maintenance.read_users(spark, path).select(
         "id", "username", F.col("public_metrics.followers_count").alias("followers_count"), F.col("batch").cast("int")
     )
 

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from skein import schemas
 from skein.functions import cast_long
 from skein.operators.dedup import KEY, VERSION, latest_version, with_numeric_version
 from skein.operators.dimensions import extract_users
-from skein.session import path_exists
+from skein.session import matching_paths
 
 ROWS_PER_BUCKET = 1_000_000
 BUCKETS = "buckets"
@@ -128,7 +130,7 @@ def init_users(users: DataFrame, path: str, batch: int) -> None:
 def merge_users(spark: SparkSession, path: str, includes: DataFrame, batch: int, staging: str) -> None:
     """A later batch's copy of a user replaces the stored one; other users stay."""
     users = extract_users(includes)
-    if not path_exists(spark, path):
+    if not matching_paths(spark, f"{path}/{BUCKETS}=*"):
         init_users(users, path, batch)
         return
     table = spark.read.parquet(path)
@@ -138,10 +140,16 @@ def merge_users(spark: SparkSession, path: str, includes: DataFrame, batch: int,
     _replace_buckets(merged, path, staging)
 
 
-def median_version(raw: DataFrame, accuracy: int = 10_000) -> float:
-    """Approximate median numeric version of the readable raw copies."""
+def read_users(spark: SparkSession, path: str) -> DataFrame:
+    """The stored users with the ``batch`` that each was last in."""
+    users = extract_users(spark.createDataFrame([], schemas.PAGE_INCLUDES))
+    return spark.read.schema(StructType([*users.schema.fields, StructField("batch", IntegerType())])).parquet(path)
+
+
+def median_version(raw: DataFrame, accuracy: int = 10_000) -> float | None:
+    """Approximate median numeric version of the readable raw copies; None without any."""
     v = with_numeric_version(raw.select("id", "last_modified"))
-    return float(v.agg(F.percentile_approx(VERSION, 0.5, accuracy)).first()[0])
+    return v.agg(F.percentile_approx(VERSION, 0.5, accuracy)).first()[0]
 
 
 def middle_key(keys: DataFrame, key: str, stage: str, keys_per_range: int = 100_000) -> str | None:

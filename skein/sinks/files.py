@@ -63,8 +63,9 @@ def publish_posts(posts: DataFrame, path: str, view: str | None = None) -> DataF
     Date partitions let time-bounded queries read only the days they need. Rows are
     rebalanced by date, so that a day has few files, and a very busy day several tasks.
     """
-    with_created_date(posts).hint("rebalance", F.col("created_date")).write.mode("overwrite").partitionBy("created_date").parquet(path)
-    stored = posts.sparkSession.read.parquet(path)
+    dated = with_created_date(posts)
+    dated.hint("rebalance", F.col("created_date")).write.mode("overwrite").partitionBy("created_date").parquet(path)
+    stored = posts.sparkSession.read.schema(dated.schema).parquet(path)
     if view:
         stored.createOrReplaceTempView(view)
     return stored

@@ -116,6 +116,32 @@ def matches_in_force(posts: DataFrame, changes: DataFrame, media: DataFrame) ->
     return matched.where(in_force).select("partition", "offset", "id", "rule_id.rule_id", "rule_id.version")
 
 
+TAGS_IN_FORCE = StructType().add("partition", "integer").add("offset", "long").add("id", "string").add(
+    "rule_id", "string"
+).add("version", "integer")
+
+
+def tag_in_force(
+    records: DataFrame, changes: str, media: str, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Append, per micro-batch, the posts that meet a rule in force when they were published.
+
+    ``changes`` and ``media`` are Parquet folders that others may add to: every micro-batch
+    reads them as they are then, so a new rule needs no restart.
+    """
+
+    def report(posts: DataFrame) -> DataFrame:
+        read = posts.sparkSession.read
+        return matches_in_force(posts, read.parquet(changes), read.parquet(media))
+
+    return fan_out(records, {"rules_in_force": report}, out, checkpoint, available_now, interval)
+
+
+def read_tags_in_force(spark: SparkSession, out: str) -> DataFrame:
+    """Every row that ``tag_in_force`` has appended."""
+    return sinks.read_batches(spark, f"{out}/rules_in_force", TAGS_IN_FORCE).drop(sinks.BATCH)
+
+
 def to_messages(posts: DataFrame) -> DataFrame:
     """Posts as topic messages: key = post id, value = the post as JSON (nulls omitted)."""
     post = F.struct(*[F.col(c) for c in decode.POST_COLUMNS])
@@ -323,7 +349,7 @@ def load_response_files(
     the file system keeps, in epoch milliseconds. Later runs read new files only, however
     old their time is, so files may come in any order.
     """
-    modified = F.unix_millis("_metadata.file_modification_time").alias("last_modified")
+    modified = F.unix_millis(F.col("_metadata.file_modification_time")).alias("last_modified")
     posts = spark.readStream.schema(schemas.POST).option("maxFileAge", _ANY_AGE).json(folder)
     writer = (
         posts.select("*", modified)
@@ -332,3 +358,8 @@ def load_response_files(
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, interval).start()
+
+
+def read_response_copies(spark: SparkSession, out: str) -> DataFrame:
+    """Every post copy that ``load_response_files`` has stored."""
+    return spark.read.schema(f"{schemas.POST}, last_modified BIGINT").parquet(out)
