@@ -22,9 +22,11 @@ from skein.llm.batches import groups
 from skein.llm.words import pieces, shingles_of, words_of
 from skein.session import checkpoint_root
 
-SEED_WORDS = 8
+#: Short and dense enough that passages of 60 words with every seventh one changed share two
+#: in 19 of 20 cases.
+SEED_WORDS = 5
 #: Of each so many neighbouring seeds one is kept at least.
-SEED_WINDOW = 12
+SEED_WINDOW = 10
 
 LEAST_WORDS = 40
 LEAST_AGREEMENT = 0.8
@@ -174,7 +176,7 @@ def align(left: str, right: str) -> list[tuple[int, int, int, int, int, float]]:
     for begin, end in zip([0, *breaks], [*breaks, len(xs)], strict=True):
         first_x, first_y = xs[begin], ys[begin]
         last_x, last_y = xs[end - 1] + _ALIGN_WORDS - 1, ys[end - 1] + _ALIGN_WORDS - 1
-        agreeing = np.unique(xs[begin:end, None] + np.arange(_ALIGN_WORDS)).size
+        agreeing = _agreeing_words(parts, xs[begin:end], ys[begin:end], last_x)
         longest = max(last_x - first_x, last_y - first_y) + 1
         edges = words.starts[first_x], words.ends[last_x], words.starts[cut + first_y], words.ends[cut + last_y]
         borders = [int(chars[edge]) for edge in edges]
@@ -184,6 +186,21 @@ def align(left: str, right: str) -> list[tuple[int, int, int, int, int, float]]:
     return found
 
 
+def _agreeing_words(parts: tuple[np.ndarray, np.ndarray], xs: np.ndarray, ys: np.ndarray, last: int) -> int:
+    """How many words from the first anchor to ``last`` stand in both texts.
+
+    Between two anchors, a word is compared with the ones at its distance from either.
+    """
+    places = np.arange(xs[0], last + 1)
+    before = np.searchsorted(xs, places, side="right") - 1
+    agree = np.zeros(len(places), dtype=bool)
+    for anchor in (before, np.minimum(before + 1, len(xs) - 1)):
+        other = places + (ys - xs)[anchor]
+        inside = (other >= 0) & (other < len(parts[1]))
+        agree |= inside & (parts[0][places] == parts[1][np.where(inside, other, 0)])
+    return int(agree.sum())
+
+
 def _longest_increasing(values: np.ndarray) -> np.ndarray:
     """Positions of a longest strictly increasing subsequence."""
     if (np.diff(values) > 0).all():

@@ -115,6 +115,19 @@ def test_neighbouring_passages_are_rows_of_their_own(spark):
     assert sorted(texts[1][r.begin : r.end] for r in rows) == sorted([" ".join(first), " ".join(second)])
 
 
+def test_passages_with_many_small_edits_are_found(spark):
+    # 60 words, every eighth or so replaced, between texts of their own.
+    pick, texts = random.Random(30), []
+    for n in range(80):
+        base = prose(100 + n, 60)
+        edits = set(pick.sample(range(60), 8))
+        changed = ["new" + w if i in edits else w for i, w in enumerate(base)]
+        texts += [" ".join(prose(s, 80) + body + prose(s + 1, 80)) for s, body in ((1000 + 4 * n, base), (1002 + 4 * n, changed))]
+    rows = passages.shared_passages(documents(spark, *texts)).collect()
+    assert all(r.doc_id == r.other_id + 1 and r.other_id % 2 == 0 for r in rows)
+    assert len({r.doc_id for r in rows}) >= 0.9 * 80
+
+
 def test_chains_keep_the_order_of_both_texts():
     assert passages.chain([0, 50, 100, 150], [10, 60, 5, 160])[0] == [0, 1, 3]
 
