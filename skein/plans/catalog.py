@@ -35,7 +35,7 @@ from skein.sinks.tables import FolderTarget
 from skein.session import run_folder
 from skein.sources import read_table, read_topic_files, table_path
 from skein.sources.topic import stream_files
-from skein.streaming import decode, jobs, landing
+from skein.streaming import compaction, decode, jobs, landing
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -544,6 +544,15 @@ def stream_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(columns).parquet(f"{run}/lake")
 
 
+def compact_stream_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store of ``stream_to_lake`` after its small files were merged into 60 to 80 MB."""
+    run = run_folder(spark, "compact_stream_store")
+    jobs.to_lake(_records(spark, tables_dir, 1), f"{run}/lake", f"{run}/checkpoint").awaitTermination()
+    store = compaction.StreamStore(spark, f"{run}/lake", jobs.lake_schema(spark))
+    store.compact()
+    return store.read().select("partition", "offset", "id", "created_date")
+
+
 def catch_up_stream(spark: SparkSession, tables_dir: str, progress: str | None = None) -> DataFrame:
     """A scheduled run: drain the topic backlog into the hashtag table and stop.
 

@@ -276,15 +276,24 @@ def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
 # Landing decoded posts
 
 
+def _dated(posts: DataFrame) -> DataFrame:
+    return posts.withColumn("created_date", day_of(parse_instant("created_at")))
+
+
+def lake_schema(spark: SparkSession) -> StructType:
+    """The columns of the store that ``to_lake`` writes."""
+    return report_schema(spark, _dated)
+
+
 def to_lake(records: DataFrame, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Decoded posts into Parquet partitioned by UTC creation date, exactly once.
 
     The file sink commits each batch's files in its own log, so readers of
     ``out`` never see a replayed batch twice.
     """
-    posts = decode.decode_records(records).withColumn("created_date", day_of(parse_instant("created_at")))
     writer = (
-        posts.writeStream.format("parquet")
+        _dated(decode.decode_records(records))
+        .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .partitionBy("created_date")

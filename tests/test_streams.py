@@ -8,12 +8,13 @@ import tempfile
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from skein import schemas
 from skein.operators import counts
 from skein.sources import read_topic_files
-from skein.streaming import decode, jobs, sinks
+from skein.streaming import compaction, decode, jobs, sinks
 
 
 def _split_topic(source: str, parts: int) -> str:
@@ -148,3 +149,37 @@ def test_decode_sets_apart_bad_records(spark):
     assert [tuple(r) for r in posts] == [(0, "1", "a"), (1, "2", "b")]
     bad = decode.quarantine(records).select("offset", "reason").orderBy("offset").collect()
     assert [tuple(r) for r in bad] == [(2, "not_a_post"), (3, "empty_value"), (4, "null_value"), (5, "not_a_post")]
+
+
+def test_compaction_keeps_every_record_while_the_stream_goes_on(spark, medium, monkeypatch):
+    source = f"{medium}/post_records.parquet"
+    parts = _split_topic(source, 6)
+    topic, run = tempfile.mkdtemp(prefix="skein-topic-"), tempfile.mkdtemp(prefix="skein-run-")
+    store = compaction.StreamStore(spark, f"{run}/lake", jobs.lake_schema(spark))
+
+    def arrive(*numbers):
+        for number in numbers:
+            shutil.copy(f"{parts}/part-00{number}.parquet", topic)
+        records = read_topic_files(spark, topic, max_files_per_trigger=1)
+        jobs.to_lake(records, f"{run}/lake", f"{run}/ck").awaitTermination()
+
+    def files(rows):
+        return {(r.d, r.f) for r in rows.select(F.col("created_date").alias("d"), F.input_file_name().alias("f")).collect()}
+
+    arrive(0, 1, 2)
+    before = store.read()
+    expected = {str(r) for r in before.collect()}
+    with monkeypatch.context() as patched:
+        # A run that fails after writing its files, before the snapshot.
+        patched.setattr(compaction, "_key", lambda path: 1 / 0 if "part-" in path and "-merged" in path else "/" + path.split(":")[-1].lstrip("/"))
+        with pytest.raises(ZeroDivisionError):
+            store.compact()
+    assert {str(r) for r in store.read().collect()} == expected
+    assert store.compact() > 0 and store.compact() == 0
+    assert {str(r) for r in store.read().collect()} == {str(r) for r in before.collect()} == expected
+    merged = files(store.read())
+    assert len(merged) == len({day for day, _ in merged})
+    arrive(3, 4, 5)
+    assert store.compact() > 0 and store.compact() == 0
+    everything = decode.decode_records(spark.read.parquet(source))
+    assert _same(store.read().drop("created_date"), everything.select(store.read().drop("created_date").columns))
