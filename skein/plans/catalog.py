@@ -35,7 +35,7 @@ from skein.sinks.tables import FolderTarget
 from skein.session import run_folder
 from skein.sources import read_table, read_topic_files, table_path
 from skein.sources.topic import stream_files
-from skein.streaming import compaction, decode, jobs, landing
+from skein.streaming import compaction, decode, jobs, landing, references
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -537,6 +537,20 @@ def stream_dedup_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_first_deliveries(spark, f"{run}/firsts")
 
 
+def stream_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies, quotes and retweets of the whole topic with the author of the post they refer to.
+
+    ``found`` tells whether that post was delivered too, within seven days before or after.
+    """
+    run = run_folder(spark, "stream_references")
+    records = _records(spark, tables_dir)
+    references.store_first_posts(records, run).awaitTermination()
+    references.end_topic(spark, run)
+    references.store_first_posts(records, run).awaitTermination()
+    references.resolve_references(spark, run).awaitTermination()
+    return references.read_references(spark, run)
+
+
 def stream_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_to_lake")
     jobs.to_lake(_records(spark, tables_dir), f"{run}/lake", f"{run}/checkpoint").awaitTermination()

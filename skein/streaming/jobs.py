@@ -194,19 +194,20 @@ HASHTAG_TOTALS = StructType().add("tag", "string").add("count", "long")
 
 
 def hashtag_totals(records: DataFrame, out: str, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Running hashtag totals as streaming state; each batch replaces the table of totals."""
+    """Running hashtag totals as streaming state; each batch writes those that it changed."""
     running = counts.hashtag_counts(decode.decode_records(records))
 
-    def write(current: DataFrame, batch_id: int) -> None:
-        sinks.write_current(current, out, batch_id)
+    def write(changed: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(changed, out, batch_id)
 
-    writer = running.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = running.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The current total of every tag, one row each."""
-    return sinks.read_current(spark, out, HASHTAG_TOTALS)
+    """The current total of every tag, one row each: the one written last."""
+    written = sinks.read_batches(spark, out, HASHTAG_TOTALS)
+    return written.groupBy("tag").agg(F.max_by("count", sinks.BATCH).alias("count"))
 
 
 # Event-time windows

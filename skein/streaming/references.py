@@ -1,0 +1,163 @@
+"""Resolve the references between posts on a stream, whichever post arrives first.
+
+Two chained streams, each with its own progress:
+
+1. ``store_first_posts`` keeps the first delivery of each post as state and appends it to a
+   table once no earlier one can arrive.
+2. ``resolve_references`` joins that table's references with its posts, as two streams. A
+   match comes out at once, a reference without one when the limit has passed. Spark
+   forgets posts older than the limit.
+
+Both measure time by the records' own timestamps, so the last references of a topic wait
+for later records. ``end_topic`` releases them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from datetime import datetime
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from skein.session import path_exists
+from skein.sources.topic import stream_files
+from skein.streaming.decode import decode_records
+from skein.streaming.jobs import _trigger
+
+#: A reference is found if both posts were first delivered within this time.
+LIMIT = "7 days"
+#: Records may arrive so much later than others with newer timestamps.
+LATENESS = "1 day"
+
+_REFERENCES = "array<struct<type: string, id: string>>"
+_DELIVERY = "id string, timestamp timestamp, partition int, offset long, author_id string, references string"
+_STATE = "micros long, partition long, offset long, author_id string, references string, stored boolean"
+_STORED = "id string, timestamp timestamp, author_id string, references string"
+_RESOLVED = "id string, type string, ref_id string, found boolean, ref_author_id string"
+
+#: The time of the record that ends a topic. It is later than any post, so it matches none.
+_END = datetime(2200, 1, 1)
+
+
+def _first_delivery(
+    key: tuple[str], deliveries: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Keep the first delivery of a post; give it out when its time is up.
+
+    Of a post that was given out only a mark stays, which stops later deliveries.
+    """
+    if state.hasTimedOut:
+        micros, _, _, author, references, _ = state.get
+        state.update((None, None, None, None, None, True))
+        time = pd.Timestamp(micros, unit="us")
+        yield pd.DataFrame(
+            {"id": [key[0]], "timestamp": [time], "author_id": [author], "references": [references]}
+        )
+        return
+    first = state.get if state.exists else None
+    if first and first[5]:
+        return
+    for rows in deliveries:
+        micros = rows["timestamp"].astype("datetime64[us]").astype("int64")
+        columns = (micros, rows["partition"], rows["offset"], rows["author_id"], rows["references"])
+        for time, partition, offset, author, references in zip(*columns, strict=True):
+            if first is None or (time, partition, offset) < tuple(first[:3]):
+                first = (int(time), int(partition), int(offset), author, references, False)
+    if first:
+        state.update(first)
+        state.setTimeoutTimestamp(first[0] // 1000 + 1)
+
+
+def _ending(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream that ``end_topic`` writes to."""
+    path = f"{folder}/ending"
+    if not path_exists(spark, path):
+        spark.createDataFrame([], _DELIVERY).write.parquet(path)
+    return stream_files(spark, path, _DELIVERY)
+
+
+def end_topic(spark: SparkSession, folder: str) -> None:
+    """Tell both streams that no more records come. Records that do come later are dropped."""
+    path = f"{folder}/ending"
+    if not path_exists(spark, path) or spark.read.schema(_DELIVERY).parquet(path).isEmpty():
+        last = spark.createDataFrame([("", _END, 0, 0, None, '[{"id":""}]')], _DELIVERY)
+        last.coalesce(1).write.mode("append").parquet(path)
+
+
+def store_first_posts(
+    records: DataFrame,
+    folder: str,
+    lateness: str = LATENESS,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append the first delivery of each post, by (timestamp, partition, offset), to a table.
+
+    A post is appended when newer records by ``lateness`` have been read. One whose record comes
+    later than that is dropped.
+    """
+    spark = records.sparkSession
+    deliveries = decode_records(records).select(
+        "id", "timestamp", "partition", "offset", "author_id", F.to_json("referenced_tweets").alias("references")
+    )
+    firsts = (
+        deliveries.unionByName(_ending(spark, folder))
+        .withWatermark("timestamp", lateness)
+        .groupBy("id")
+        .applyInPandasWithState(
+            _first_delivery, _STORED, _STATE, "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+    writer = (
+        firsts.writeStream.format("parquet")
+        .option("path", f"{folder}/first_posts")
+        .option("checkpointLocation", f"{folder}/first_posts_progress")
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def resolve_references(
+    spark: SparkSession,
+    folder: str,
+    limit: str = LIMIT,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append a row for each reference of the stored first posts, once it can't change any more.
+
+    Start it when ``store_first_posts`` has made its table.
+    """
+    stored = stream_files(spark, f"{folder}/first_posts", _STORED)
+    ending = _ending(spark, folder).select("id", "timestamp", "author_id", "references")
+    # Posts are stored in the order of their time, batch by batch.
+    firsts = stored.unionByName(ending).withWatermark("timestamp", "0 seconds")
+    references = firsts.select(
+        "id",
+        F.col("timestamp").alias("referred_at"),
+        F.explode(F.array_distinct(F.from_json("references", _REFERENCES))).alias("reference"),
+    ).select("id", "referred_at", "reference.type", F.col("reference.id").alias("ref_id"))
+    posts = firsts.select(
+        F.col("id").alias("post_id"), F.col("timestamp").alias("posted_at"), F.col("author_id").alias("ref_author_id")
+    )
+    near = F.expr(f"posted_at BETWEEN referred_at - INTERVAL {limit} AND referred_at + INTERVAL {limit}")
+    resolved = (
+        references.where("ref_id IS NOT NULL")
+        .join(posts, (F.col("ref_id") == F.col("post_id")) & near, "left_outer")
+        .where(F.col("referred_at") < F.lit(_END))
+        .select("id", "type", "ref_id", F.col("post_id").isNotNull().alias("found"), "ref_author_id")
+    )
+    writer = (
+        resolved.writeStream.format("parquet")
+        .option("path", f"{folder}/references")
+        .option("checkpointLocation", f"{folder}/references_progress")
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reference resolved so far."""
+    return spark.read.schema(_RESOLVED).parquet(f"{folder}/references")

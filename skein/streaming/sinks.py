@@ -38,26 +38,6 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(full).parquet(path)
 
 
-def write_current(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store ``df`` as the whole current table, beside the table of the batch before.
-
-    Batches take turns in two folders, so a batch that fails while writing leaves
-    the last complete table in place, and a replayed one writes its own folder again.
-    """
-    df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{path}/{batch_id % 2}")
-
-
-def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The newest completely written table under ``path``; empty if none yet."""
-    full = StructType(list(schema.fields)).add(BATCH, "long")
-    written = [f"{path}/{turn}" for turn in (0, 1) if path_exists(spark, f"{path}/{turn}/_SUCCESS")]
-    tables = [spark.read.schema(full).parquet(folder) for folder in written]
-    if not tables:
-        return spark.createDataFrame([], schema)
-    newest = max(tables, key=lambda table: table.agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0])
-    return newest.drop(BATCH)
-
-
 def batch_writer(tables: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]):
     """A ``foreachBatch`` function writing several reports of one decoded batch.
 
