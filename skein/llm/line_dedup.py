@@ -5,7 +5,7 @@ the first one of that name. A longer run is a row of overlapping windows, which
 each match as far as it goes in both directions.
 
 All steps are built-in Spark functions. Occurrences are matched with the first one
-only, so a line that a third of all documents hold costs one row each.
+only, so a line that a third of all documents hold costs one row each, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skein.llm.first_places import join_first
+
 #: Consecutive lines, blank ones not counted, that make a repeated run.
 WINDOW = 3
 #: Words that make a repeated run of fewer lines.
@@ -81,14 +83,8 @@ def repeated_runs(
         .select("doc_id", "text_hash", "w.*")
     )
     spot = F.struct("doc_id", "text_hash", "start")
-    firsts = (
-        windows.groupBy("run")
-        .agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
-        .where(~F.col("first").eqNullSafe(F.col("last")))
-        .select("run", "first")
-    )
     return (
-        windows.join(firsts, "run")
+        join_first(windows, "run", spot)
         .where(~spot.eqNullSafe(F.col("first")))
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct("start", "length")).alias("runs"))
@@ -115,8 +111,9 @@ def dedup_lines(
 ) -> DataFrame:
     """The documents without runs of lines that occur earlier.
 
-    A run has ``size`` lines or ``least_words`` words, or more. Lines are compared without the spaces around them. Every column stays; ``text`` is
-    shortened and ``n_removed_lines`` is added. A null text stays null, one whose lines all occur earlier becomes empty. Rows alike
+    A run has ``size`` lines or ``least_words`` words, or more. Lines are compared without the
+    spaces around them. Every column stays; ``text`` is shortened and ``n_removed_lines`` is
+    added. A null text stays null, one whose lines all occur earlier becomes empty. Rows alike
     in id and text are one document: what repeats between them stays in both.
     """
     marks = repeated_runs(documents, size, least_words).select(

@@ -2,7 +2,7 @@
 
 Documents are reduced to seeds: runs of a few words chosen so that any longer shared run
 contains a common one. A seed is joined with the first document that has it, so one
-found in a third of all documents costs a row each. The seeds that two documents share
+found in a third of all documents costs a row each, spread over many tasks. The seeds that two documents share
 are chained in the order of both texts. A Fenwick tree finds the best predecessor of
 each, and gaps cost. The texts around each chain are then aligned to find where the
 passage begins and ends and how much of it agrees.
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.batches import groups
+from skein.llm.first_places import join_first
 from skein.llm.words import pieces, shingles_of, words_of
 from skein.session import checkpoint_root
 
@@ -265,17 +266,11 @@ def shared_passages(
 
     named = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     seeds = named.select("doc_id", F.explode(seeds_of("text")).alias("s")).select("doc_id", "s.*")
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"))
-        .where("first.doc_id < last_id")
-        .select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
-    )
     pair = ["doc_id", "other_id"]
     chains = (
-        seeds.join(firsts, "seed")
-        .where("doc_id > other_id")
-        .select(*pair, "at", "other_at")
+        join_first(seeds, "seed", F.struct("doc_id", "at"))
+        .where("doc_id > first.doc_id")
+        .select("doc_id", F.col("first.doc_id").alias("other_id"), "at", F.col("first.at").alias("other_at"))
         .repartition(*pair)
         .sortWithinPartitions(*pair)
         .mapInArrow(
