@@ -35,7 +35,7 @@ from skein.sinks.tables import FolderTarget
 from skein.session import run_folder
 from skein.sources import read_table, read_topic_files, table_path
 from skein.sources.topic import stream_files
-from skein.streaming import compaction, decode, jobs, landing, references
+from skein.streaming import compaction, decode, jobs, landing, resolve
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -544,11 +544,11 @@ def stream_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = run_folder(spark, "stream_references")
     records = _records(spark, tables_dir)
-    references.store_first_posts(records, run).awaitTermination()
-    references.end_topic(spark, run)
-    references.store_first_posts(records, run).awaitTermination()
-    references.resolve_references(spark, run).awaitTermination()
-    return references.read_references(spark, run)
+    resolve.store_first_posts(records, run).awaitTermination()
+    resolve.end_topic(spark, run)
+    resolve.store_first_posts(records, run).awaitTermination()
+    resolve.resolve_references(spark, run).awaitTermination()
+    return resolve.read_references(spark, run)
 
 
 def stream_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from skein import schemas
 from skein.plans import catalog
 from skein.sources import read_table, read_topic_files
-from skein.streaming import decode, references
+from skein.streaming import decode, resolve
 
 START = datetime(2026, 3, 1, 12)
 WEEK = timedelta(days=7)
@@ -72,14 +72,16 @@ def test_rows_come_once_whatever_the_batches_and_restarts(spark):
     ]
     topic, run = tempfile.mkdtemp(prefix="skein-topic-"), tempfile.mkdtemp(prefix="skein-run-")
     sizes = []
-    for batch in [*batches, None]:
+    for number, batch in enumerate([*batches, None]):
         if batch is None:
-            references.end_topic(spark, run)
+            resolve.end_topic(spark, run)
         else:
             spark.createDataFrame(batch, schemas.TOPIC_RECORD).coalesce(1).write.mode("append").parquet(topic)
-        references.store_first_posts(read_topic_files(spark, topic), run).awaitTermination()
-        references.resolve_references(spark, run).awaitTermination()
-        sizes.append(references.read_references(spark, run).count())
+        resolve.store_first_posts(read_topic_files(spark, topic), run).awaitTermination()
+        if number in (0, 1, 3):
+            continue  # The second stream may fall behind.
+        resolve.resolve_references(spark, run).awaitTermination()
+        sizes.append(resolve.read_references(spark, run).count())
     expected = {
         ("reply", "replied_to", "late parent", False, None),
         ("reply", "quoted", "nowhere", False, None),
@@ -90,6 +92,6 @@ def test_rows_come_once_whatever_the_batches_and_restarts(spark):
         ("last", "quoted", "twice", False, None),
     }
     assert _plain(spark.read.parquet(topic)) == expected
-    assert _rows(references.read_references(spark, run)) == expected
+    assert _rows(resolve.read_references(spark, run)) == expected
     # Rows come out as soon as they are final, not only at the end.
     assert 0 < sizes[-2] < sizes[-1]
