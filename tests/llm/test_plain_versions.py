@@ -8,7 +8,7 @@ from fnmatch import fnmatchcase
 
 from pyspark.sql import functions as F
 
-from skein.llm import decontaminate, quality_rules, url_rules
+from skein.llm import decontaminate, line_dedup, quality_rules, url_rules
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -43,6 +43,33 @@ def test_benchmark_items_equal_all_pairs(spark):
     assert len(rows) == len(set(rows)) and set(rows) == expected
 
 
+def test_repeated_lines_equal_a_plain_search(spark):
+    pick = random.Random(14)
+    # Few different lines, so that common ones occur in many surroundings.
+    lines = ["", " ", "a", "b", "b ", "c", "d d", "e", "f f f f f", "g g g g", "h " * 8, "i " * 20, "漢字" * 40]
+    texts = ["\n".join(pick.choices(lines, k=pick.choice([0, 1, 2, 3, 4, 9, 30]))) for _ in range(40)]
+    texts += ["\n".join([f"own {n} {i}" for i in range(5)] + pick.choices(lines, k=4)) for n in range(60)]
+    texts += texts[:5] + ["\n".join(["a"] * 3000)]
+
+    def words(line):
+        return max(line.strip(" ").count(" ") + 1, len(line.strip(" ")) // 8)
+
+    seen, expected = set(), {}
+    for doc, text in enumerate(texts):
+        held = text.split("\n")
+        worded = [i for i, line in enumerate(held) if line.strip(" ")]
+        gone = set()
+        for start in range(len(worded)):
+            for run in (worded[start : start + length] for length in (1, 2, 3) if start + length <= len(worded)):
+                if len(run) == 3 or sum(words(held[i]) for i in run) >= 8:
+                    name = tuple(held[i].strip(" ") for i in run)
+                    gone |= set(run) if name in seen else set()
+                    seen.add(name)
+        expected[doc] = "\n".join(line for i, line in enumerate(held) if i not in gone)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.dedup_lines(df.union(df)).collect()} == expected
+
+
 def test_text_statistics_equal_plain_counts(spark):
     def plain(text):
         words = re.findall(WORD, text or "")
