@@ -128,6 +128,24 @@ def test_passages_with_many_small_edits_are_found(spark):
     assert len({r.doc_id for r in rows}) >= 0.9 * 80
 
 
+def test_passages_are_found_whose_parts_occur_earlier_in_others(spark):
+    # Made-up texts: each part of the passage stands in one earlier text, then in 40 of them.
+    for copies in (1, 40):
+        shared = prose(41, 64)
+        parts = [shared[:32], shared[32:]] if copies > 1 else [shared[n : n + 16] for n in range(0, 64, 16)]
+        bodies = [part for part in parts for _ in range(copies)] + [shared, shared]
+        texts = [" ".join([*prose(500 + 2 * n, 60), *body, *prose(501 + 2 * n, 60)]) for n, body in enumerate(bodies)]
+        rows = passages.shared_passages(documents(spark, *texts)).collect()
+        assert [(r.doc_id, r.other_id, r.n_words) for r in rows] == [(len(texts) - 1, len(texts) - 2, 64)]
+
+
+def test_every_two_documents_with_a_passage_are_paired(spark):
+    shared = prose(43, 60)
+    texts = [" ".join([*prose(700 + 2 * n, 50), *shared, *prose(701 + 2 * n, 50)]) for n in range(6)]
+    rows = passages.shared_passages(documents(spark, *texts)).collect()
+    assert sorted((r.doc_id, r.other_id, r.n_words) for r in rows) == [(a, b, 60) for a in range(6) for b in range(a)]
+
+
 def test_chains_keep_the_order_of_both_texts():
     assert passages.chain([0, 50, 100, 150], [10, 60, 5, 160])[0] == [0, 1, 3]
 
