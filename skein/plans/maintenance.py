@@ -16,29 +16,15 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from skein import schemas
 from skein.functions import cast_long
-from skein.operators.dedup import KEY, VERSION, latest_version, with_numeric_version
+from skein.operators.dedup import KEY, VERSION, newest_versions, with_numeric_version
 from skein.operators.dimensions import extract_users
+from skein.plans.clean import HAS_AUTHOR, newest_with_author
 from skein.session import matching_paths
 
 ROWS_PER_BUCKET = 1_000_000
 BUCKETS = "buckets"
 BUCKET = "bucket"
 INCREMENT = "increment"
-# Rows whose newest copy names no known author are kept with this flag false:
-# they hold the post's newest version so an older copy can never revive it.
-HAS_AUTHOR = "has_author"
-
-
-def with_author_flag(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Posts with author username and name when known, and whether it is known."""
-    authors = users.select(F.col("id").alias("_aid"), F.col("username"), F.col("name"))
-    joined = posts.join(authors, posts["author_id"] == authors["_aid"], "left")
-    return joined.select(
-        *[posts[c] for c in posts.columns],
-        authors["username"],
-        authors["name"],
-        authors["_aid"].isNotNull().alias(HAS_AUTHOR),
-    )
 
 
 def with_bucket(df: DataFrame, key: Column, buckets: int) -> DataFrame:
@@ -78,9 +64,14 @@ def _touched(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def init_clean_table(
     raw: DataFrame, users: DataFrame, path: str, increment: str = "base", rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> None:
-    """Store the newest copies of ``raw`` as the first version of the clean table."""
+    """Store the newest copies of ``raw`` as the first version of the clean table.
+
+    Rows whose newest copy names no known author are kept with ``has_author`` false: they
+    hold the post's newest version, so an older copy can never revive it.
+    """
     buckets = raw.count() // rows_per_bucket + 1
-    posts = with_author_flag(latest_version(raw), users).withColumn(INCREMENT, F.lit(increment))
+    numbered = with_numeric_version(raw)
+    posts = newest_with_author(numbered, newest_versions(numbered), users).withColumn(INCREMENT, F.lit(increment))
     _write_buckets(with_bucket(posts, cast_long("id"), buckets), path, "static")
 
 
@@ -96,15 +87,9 @@ def merge_clean(spark: SparkSession, path: str, increment_raw: DataFrame, users:
     incoming = with_bucket(with_numeric_version(increment_raw), F.col(KEY), _bucket_count(table))
     stored = _touched(table, incoming).where(F.col(INCREMENT) != increment)
     stored_v = with_numeric_version(stored)
-    newest = (
-        incoming.select(KEY, VERSION)
-        .unionByName(stored_v.select(KEY, VERSION))
-        .groupBy(KEY)
-        .agg(F.max(VERSION).alias(VERSION))
-    )
+    newest = newest_versions(incoming.select(KEY, VERSION).unionByName(stored_v.select(KEY, VERSION)))
     keep_stored = stored_v.join(newest, [KEY, VERSION], "left_semi").drop(KEY, VERSION)
-    winners = incoming.join(newest, [KEY, VERSION], "left_semi").drop(KEY, VERSION)
-    keep_incoming = with_author_flag(winners, users).withColumn(INCREMENT, F.lit(increment))
+    keep_incoming = newest_with_author(incoming, newest, users).withColumn(INCREMENT, F.lit(increment))
     merged = keep_stored.unionByName(keep_incoming.select(*keep_stored.columns))
     # One empty marker row per touched bucket, so a bucket whose posts all
     # vanished is still replaced; readers skip rows without an id.

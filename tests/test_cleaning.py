@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from skein import schemas
 from skein.operators import dedup, dimensions
 from skein.plans import catalog
-from skein.plans.clean import clean_posts
+from skein.plans.clean import clean_posts, clean_whole_posts
 
 
 def _raw(spark, rows):
@@ -93,3 +95,25 @@ def test_author_names_agree_with_user_dimension(spark, odd):
     narrow = dimensions.author_names(includes)
     full = dimensions.extract_users(includes).select("id", "username", "name")
     assert narrow.exceptAll(full).count() == 0 and full.exceptAll(narrow).count() == 0
+
+
+def test_whole_posts_are_shuffled_once(spark):
+    # Made-up copies: ties with other authors, repeats, unknown and missing authors.
+    copies = [("1", "u1", "a", "2"), ("1", "u2", "b", " 2"), ("1", "u2", "b", " 2"), ("1", "u1", "old", "1")]
+    others = [("2", "u9", "c", "1"), ("3", None, "d", "1"), ("3", "u1", "e", "1"), ("4", "u1", "f", None)]
+    raw = _raw(spark, copies + others)
+    users = _users(spark, [("u1", "one", "One"), ("u2", "two", None)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        whole = clean_whole_posts(raw, users)
+        plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
+            whole._jdf.queryExecution(), "formatted"
+        )
+        columns = ["id", "author_id", "text", "username", "name"]
+        rows, expected = (sorted(map(str, df.select(*columns).collect())) for df in (whole, clean_posts(raw, users)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and sum("text#" in moved for moved in shuffled) == 1
+    assert len(rows) == 4 and rows == expected
