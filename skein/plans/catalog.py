@@ -29,7 +29,7 @@ from skein.operators import (
 )
 from skein import schemas
 from skein.plans import batch, maintenance, post_store, rollups, search_run
-from skein.plans.clean import CLEAN_COLUMNS, clean_from_tables
+from skein.plans.clean import CLEAN_COLUMNS, clean_from_tables, clean_whole_posts
 from skein.sinks import files
 from skein.sinks.tables import FolderTarget
 from skein.session import run_folder
@@ -60,7 +60,7 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean posts with all their fields."""
-    return _clean(spark, tables_dir)
+    return clean_whole_posts(_raw(spark, tables_dir), dimensions.author_names(_includes(spark, tables_dir)))
 
 
 def _stored(df: DataFrame, job: str) -> DataFrame:
@@ -665,7 +665,7 @@ def batch_post_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled run: replace all fifteen post report tables; rows per table."""
     run = run_folder(spark, "batch_post_reports")
     target = FolderTarget(f"{run}/reports")
-    tables = batch.run_post_reports(_clean(spark, tables_dir), target, f"{run}/clean_posts")
+    tables = batch.run_post_reports(clean_table(spark, tables_dir), target, f"{run}/clean_posts")
     return batch.table_sizes(spark, target, list(tables))
 
 
@@ -680,7 +680,7 @@ def user_video_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean posts rewritten as JSON files of 60 to 80 MB, read back."""
     run = run_folder(spark, "compact_clean_posts")
-    clean = _clean(spark, tables_dir)
+    clean = clean_table(spark, tables_dir)
     staged = batch.materialize(clean, f"{run}/clean_posts")
     files.compact_json(staged, f"{run}/compacted")
     return spark.read.schema(staged.schema).json(f"{run}/compacted").select(*CLEAN_COLUMNS)
@@ -689,7 +689,7 @@ def compact_clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean posts in a store partitioned by UTC creation date, exposed as view ``posts``."""
     run = run_folder(spark, "publish_posts")
-    stored = files.publish_posts(_clean(spark, tables_dir), f"{run}/posts", view="posts")
+    stored = files.publish_posts(clean_table(spark, tables_dir), f"{run}/posts", view="posts")
     return stored.select("id", "last_modified", "author_id", "created_at", "username", "name", "created_date")
 
 
