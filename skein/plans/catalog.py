@@ -655,7 +655,7 @@ def all_posts_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean posts and the posts of the topic in one dated store, exposed as view ``all_posts``."""
     run = run_folder(spark, "all_posts_store")
     store = post_store.PostStore(spark, f"{run}/store")
-    store.merge(post_store.from_clean_posts(_clean(spark, tables_dir)), f"{run}/batch")
+    store.merge(post_store.from_clean_posts(clean_table(spark, tables_dir)), f"{run}/batch")
     decoded = decode.decode_records(_records(spark, tables_dir))
     jobs.merge_into(decoded, store, f"{run}/checkpoint").awaitTermination()
     return store.posts(view="all_posts").select("id", "origin", "observed_ms", "like_count")

@@ -68,8 +68,12 @@ class PostStore:
         moved = stored.select("id", DATE).join(arrived.select("id"), "id", "left_semi")
         dates = DatedStore.dates_of(arrived.select(DATE).unionByName(moved.select(DATE)))
         if dates:
-            held = self.store.read(dates)
-            self.store.replace(newest(held.unionByName(arrived.select(*held.columns))), dates)
+            _, loads = self.store.snapshot()
+            rows = arrived
+            # Where nothing was stored, the newest ones are those that arrived.
+            if not dates.isdisjoint(loads):
+                rows = newest(self.store.read(dates).unionByName(arrived))
+            self.store.replace(rows, dates)
 
     def posts(self, view: str | None = None) -> DataFrame:
         """Every post in its newest state, also as a SQL view if it is named."""
