@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from skein.functions import cast_long
 
 NUM_FEATURES = 1 << 18
+#: Logistic regression keeps the terms of its posts, several KB each, for all its passes.
+POSTS_PER_TASK = 50_000
 
 
 def normalized_text(text: Column) -> Column:
@@ -90,10 +92,16 @@ def sensitive_classifier(posts: DataFrame) -> DataFrame:
         F.coalesce(F.transform("entities.hashtags", lambda h: F.concat(F.lit("h:"), F.lower(h["tag"]))), F.array().cast("array<string>")),
         F.array(F.when(F.size("attachments.media_keys") > 0, F.lit("has_media")).otherwise(F.lit("no_media"))),
     )
-    featured = posts.withColumn("terms", F.concat(text_terms(F.col("text")), extra)).withColumn(
-        "flag", F.col("possibly_sensitive").cast("string")
+    terms = F.concat(text_terms(F.col("text")), extra)
+    featured = posts.withColumn("terms", terms)
+    known = posts.withColumn("flag", F.col("possibly_sensitive").cast("string")).where(
+        F.col("flag").isNotNull() & ~held_out(F.col("id"))
     )
-    train = featured.where(F.col("flag").isNotNull() & ~held_out(F.col("id")))
+    # Stored posts are small: a task that reads a usual share of a file would hold gigabytes of terms.
+    tasks = known.count() // POSTS_PER_TASK + 1
+    if tasks > posts.sparkSession.sparkContext.defaultParallelism:
+        known = known.repartition(tasks, "id")
+    train = known.withColumn("terms", terms)
     model = TextModel(train, "flag", LogisticRegression(maxIter=50, regParam=0.01))
     scored = model.predict(featured, "predicted_flag")
     positive = model.labels.index("true") if "true" in model.labels else None

@@ -6,6 +6,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from skein import schemas
@@ -114,3 +115,22 @@ def test_language_identifier_quality(spark, medium):
     assert accuracy >= 0.85
     assert predicted.count() == predicted.select("id").distinct().count()
     assert predicted.where(~F.col("predicted").isin(catalog.LANGUAGES)).count() == 0
+
+
+def test_learning_spreads_many_posts_over_tasks(spark, monkeypatch):
+    # Made-up posts in one partition.
+    posts = spark.createDataFrame(
+        [{"id": str(i), "text": f"post {i}", "possibly_sensitive": i % 3 == 0} for i in range(1000)], schemas.POST
+    ).coalesce(1)
+
+    class Learning(Exception):
+        """Raised in place of learning, with the number of tasks that would learn."""
+
+    def learn(train, *_):
+        raise Learning(train.rdd.getNumPartitions())
+
+    monkeypatch.setattr(classifiers, "TextModel", learn)
+    monkeypatch.setattr(classifiers, "POSTS_PER_TASK", 10)
+    with pytest.raises(Learning) as learning:
+        classifiers.sensitive_classifier(posts)
+    assert learning.value.args[0] == 91
