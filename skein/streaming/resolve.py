@@ -2,8 +2,8 @@
 
 Two chained streams, each with its own progress:
 
-1. ``store_first_posts`` keeps the first delivery of each post as state and appends it to a
-   table once no earlier one can arrive.
+1. ``store_first_posts`` keeps deliveries as state until no earlier one can arrive. Then it
+   appends the first one of each post to a table, which tells later ones from new posts.
 2. ``resolve_references`` joins that table's references with its posts, as two streams. A
    match comes out at once, a reference without one when the limit has passed. Spark
    forgets posts older than the limit.
@@ -14,17 +14,15 @@ for later records. ``end_topic`` releases them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skein.session import path_exists
 from skein.sources.topic import stream_files
+from skein.streaming import sinks
 from skein.streaming.decode import decode_records
 from skein.streaming.jobs import _trigger
 
@@ -35,43 +33,13 @@ LATENESS = "1 day"
 
 _REFERENCES = "array<struct<type: string, id: string>>"
 _DELIVERY = "id string, timestamp timestamp, partition int, offset long, author_id string, references string"
-_STATE = "micros long, partition long, offset long, author_id string, references string, stored boolean"
-_STORED = "id string, timestamp timestamp, author_id string, references string"
+_STORED = f"id string, timestamp timestamp, author_id string, references string, {sinks.BATCH} long"
 _RESOLVED = "id string, type string, ref_id string, found boolean, ref_author_id string"
 
 #: The time of the record that ends a topic. It is later than any post, so it matches none.
 _END = datetime(2200, 1, 1)
 
 
-def _first_delivery(
-    key: tuple[str], deliveries: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep the first delivery of a post; give it out when its time is up.
-
-    Of a post that was given out only a mark stays, which stops later deliveries.
-    """
-    if state.hasTimedOut:
-        micros, _, _, author, references, _ = state.get
-        state.update((None, None, None, None, None, True))
-        time = pd.Timestamp(micros, unit="us")
-        yield pd.DataFrame(
-            {"id": [key[0]], "timestamp": [time], "author_id": [author], "references": [references]}
-        )
-        return
-    first = state.get if state.exists else None
-    if first and first[5]:
-        return
-    for rows in deliveries:
-        micros = rows["timestamp"].astype("datetime64[us]").astype("int64")
-        columns = (micros, rows["partition"], rows["offset"], rows["author_id"], rows["references"])
-        for time, partition, offset, author, references in zip(*columns, strict=True):
-            if first is None or (time, partition, offset) < tuple(first[:3]):
-                first = (int(time), int(partition), int(offset), author, references, False)
-    if first:
-        state.update(first)
-        state.setTimeoutTimestamp(first[0] // 1000 + 1)
-
-
 def _ending(spark: SparkSession, folder: str) -> DataFrame:
     """The stream that ``end_topic`` writes to."""
     path = f"{folder}/ending"
@@ -88,6 +56,21 @@ def end_topic(spark: SparkSession, folder: str) -> None:
         last.coalesce(1).write.mode("append").parquet(path)
 
 
+def _append_new_posts(deliveries: DataFrame, table: str, batch_id: int) -> None:
+    """Append the first of the deliveries of each post that the table doesn't hold yet.
+
+    Batches come in the order of time, so a post in an earlier one was delivered earlier.
+    """
+    spark = deliveries.sparkSession
+    if path_exists(spark, f"{table}/{sinks.BATCH}={batch_id}"):
+        return  # A replay. The partition appeared whole, and its files may have been read.
+    firsts = deliveries.groupBy("id").agg(F.min(F.struct("timestamp", "delivery")).alias("first"))
+    posts = firsts.select("id", "first.timestamp", "first.delivery.author_id", "first.delivery.references")
+    if path_exists(spark, table):
+        posts = posts.join(spark.read.schema(_STORED).parquet(table).select("id"), "id", "left_anti")
+    sinks.write_batch(posts, table, batch_id)
+
+
 def store_first_posts(
     records: DataFrame,
     folder: str,
@@ -104,19 +87,18 @@ def store_first_posts(
     deliveries = decode_records(records).select(
         "id", "timestamp", "partition", "offset", "author_id", F.to_json("referenced_tweets").alias("references")
     )
-    firsts = (
+    final = (
         deliveries.unionByName(_ending(spark, folder))
         .withWatermark("timestamp", lateness)
-        .groupBy("id")
-        .applyInPandasWithState(
-            _first_delivery, _STORED, _STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    writer = (
-        firsts.writeStream.format("parquet")
-        .option("path", f"{folder}/first_posts")
-        .option("checkpointLocation", f"{folder}/first_posts_progress")
+        .groupBy("id", "timestamp")
+        .agg(F.min(F.struct("partition", "offset", "author_id", "references")).alias("delivery"))
     )
+    table = f"{folder}/first_posts"
+
+    def write(deliveries: DataFrame, batch_id: int) -> None:
+        _append_new_posts(deliveries, table, batch_id)
+
+    writer = final.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/first_posts_progress")
     return _trigger(writer, available_now, interval).start()
 
 
@@ -131,7 +113,7 @@ def resolve_references(
 
     Start it when ``store_first_posts`` has made its table.
     """
-    stored = stream_files(spark, f"{folder}/first_posts", _STORED)
+    stored = stream_files(spark, f"{folder}/first_posts", _STORED).drop(sinks.BATCH)
     ending = _ending(spark, folder).select("id", "timestamp", "author_id", "references")
     # Posts are stored in the order of their time, batch by batch.
     firsts = stored.unionByName(ending).withWatermark("timestamp", "0 seconds")

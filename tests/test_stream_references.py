@@ -95,3 +95,14 @@ def test_rows_come_once_whatever_the_batches_and_restarts(spark):
     assert _rows(resolve.read_references(spark, run)) == expected
     # Rows come out as soon as they are final, not only at the end.
     assert 0 < sizes[-2] < sizes[-1]
+
+
+def test_state_forgets_posts_that_are_stored(spark):
+    topic, run = tempfile.mkdtemp(prefix="skein-topic-"), tempfile.mkdtemp(prefix="skein-run-")
+    posts = [_record(n, timedelta(seconds=n), f"post {n}") for n in range(50)]
+    posts.append(_record(50, timedelta(days=3), "later"))
+    spark.createDataFrame(posts, schemas.TOPIC_RECORD).coalesce(1).write.mode("append").parquet(topic)
+    query = resolve.store_first_posts(read_topic_files(spark, topic), run)
+    query.awaitTermination()
+    assert spark.read.parquet(f"{run}/first_posts").count() == 50
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
