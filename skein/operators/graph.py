@@ -36,30 +36,37 @@ def pagerank(
     """
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
     out_weight = e.groupBy("src").agg(F.sum("w").alias("total"))
-    nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
+    ids = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
+    has_out = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    # The rounds shuffle numbers of nodes, which take less room than their ids.
+    nodes = _checkpoint(
+        ids.join(has_out, "id", "left").select(
+            "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.monotonically_increasing_id().alias("node")
+        )
+    )
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+        return nodes.select("id", F.lit(None).cast("double").alias("rank"))
     # Spread by both ends, so that the edges of one busy source are in many tasks.
     share = _checkpoint(
-        e.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total")).alias("p")).repartition("src", "dst")
-    )
-    ranks = _checkpoint(
-        nodes.join(out_weight.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
-        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
-        .repartition("id")
+        e.join(out_weight, "src")
+        .join(nodes.select(F.col("id").alias("src"), F.col("node").alias("from")), "src")
+        .join(nodes.select(F.col("id").alias("dst"), F.col("node").alias("to")), "dst")
+        .select(F.col("from").alias("src"), F.col("to").alias("dst"), (F.col("w") / F.col("total")).alias("p"))
+        .repartition("src", "dst")
     )
+    ranks = _checkpoint(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).repartition("node"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     while True:
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (
-            share.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("id"))
+            share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
         updated = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
-        new = ranks.join(contrib, "id", "left").select(
-            "id", "has_out", updated.alias("rank"), F.abs(updated / F.col("rank") - 1).alias("change")
+        new = ranks.join(contrib, "node", "left").select(
+            "node", "has_out", updated.alias("rank"), F.abs(updated / F.col("rank") - 1).alias("change")
         )
         new = _checkpoint(new)
         # One pass gives both the change and the next round's dangling mass.
@@ -68,7 +75,7 @@ def pagerank(
         ranks = new.drop("change")
         if change < tolerance:
             break
-    return ranks.select("id", "rank")
+    return nodes.join(ranks, "node").select("id", "rank")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

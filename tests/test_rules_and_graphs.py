@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from skein import schemas
 from skein.operators import graph, rules
 from skein.plans import catalog
+from skein.session import checkpoint_root
 
 
 def _posts(spark, rows):
@@ -202,6 +204,22 @@ def test_pagerank_matches_power_iteration(spark, small):
         assert got[k] == pytest.approx(v, rel=1e-4)
 
 
+def test_rank_rounds_do_not_carry_ids(spark):
+    def stored():
+        folder = Path(checkpoint_root(spark).removeprefix("file:"))
+        return sum(p.stat().st_size for p in folder.glob("**/rdd-*/part-*"))
+
+    # Long ids that hardly compress.
+    node = "concat_ws('', transform(sequence(1, 80), k -> sha2(concat_ws('-', {}, k), 256)))"
+    edges = spark.range(100).selectExpr(
+        f"{node.format('id')} AS src", f"explode(array({node.format('id * 7 % 50')}, {node.format('id + 1')})) AS dst", "1L AS weight"
+    )
+    before = stored()
+    assert graph.pagerank(edges, tolerance=0.05).count() == 101
+    # The ids are 0.5 MB before compression, stored once and not in each round.
+    assert 200_000 < stored() - before < 1_000_000
+
+
 def test_reply_depth_with_chain_and_cycle(spark):
     parents = spark.createDataFrame(
         [("a", None), ("b", "a"), ("c", "b"), ("d", "c"), ("x", "y"), ("y", "x"), ("z", "x")],
