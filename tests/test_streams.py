@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skein import schemas
 from skein.operators import counts
+from skein.session import many_small_files
 from skein.sources import read_topic_files
 from skein.streaming import compaction, decode, jobs, sinks
 
@@ -183,3 +184,20 @@ def test_compaction_keeps_every_record_while_the_stream_goes_on(spark, medium, m
     assert store.compact() > 0 and store.compact() == 0
     everything = decode.decode_records(spark.read.parquet(source))
     assert _same(store.read().drop("created_date"), everything.select(store.read().drop("created_date").columns))
+
+
+def test_many_response_files_take_few_tasks(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    for n in range(200):
+        (tmp_path / "files" / f"{n}.json").write_text(f'{{"id": "{n}"}}\n')
+    names = ["spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.openCostInBytes"]
+    before = [spark.conf.get(name, None) for name in names]
+    with many_small_files(spark):
+        run = jobs.load_response_files(spark, str(tmp_path / "files"), str(tmp_path / "out"), str(tmp_path / "state"))
+        run.awaitTermination()
+    assert [spark.conf.get(name, None) for name in names] == before
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(run.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert len(stages) == 2  # one lists the files, one reads them
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) <= 16
+    assert {r.id for r in jobs.read_response_copies(spark, str(tmp_path / "out")).collect()} == {str(n) for n in range(200)}
