@@ -19,16 +19,21 @@ CLEAN_COLUMNS = ["id", "last_modified", "author_id", "created_at", "lang", "text
 HAS_AUTHOR = "has_author"
 
 
+def newest_by_author(numbered: DataFrame) -> DataFrame:
+    """The greatest version of each key with each of its author ids: one, but for odd copies."""
+    return numbered.groupBy(KEY, "author_id").agg(F.max(VERSION).alias(VERSION))
+
+
 def newest_with_author(numbered: DataFrame, newest: DataFrame, users: DataFrame) -> DataFrame:
     """Copies at the ``newest`` version of their key with ``username``, ``name`` and ``has_author``.
 
     Whole posts are shuffled once, however many users there are: versions and author ids
-    alone meet the users first, then the posts meet what came of that.
+    alone meet the users first, then the posts meet what came of that. If ``newest`` comes
+    from ``newest_by_author`` too, Spark reads and shuffles those only once.
     """
     authors = users.select(F.col("id").alias("_known_id"), "username", "name")
     named = (
-        numbered.select(KEY, VERSION, "author_id")
-        .distinct()
+        newest_by_author(numbered)
         .join(newest, [KEY, VERSION], "left_semi")
         .join(authors, F.col("author_id") == F.col("_known_id"), "left")
         .select(

@@ -18,7 +18,7 @@ from skein import schemas
 from skein.functions import cast_long
 from skein.operators.dedup import KEY, VERSION, newest_versions, with_numeric_version
 from skein.operators.dimensions import extract_users
-from skein.plans.clean import HAS_AUTHOR, newest_with_author
+from skein.plans.clean import HAS_AUTHOR, newest_by_author, newest_with_author
 from skein.session import matching_paths
 
 ROWS_PER_BUCKET = 1_000_000
@@ -55,9 +55,13 @@ def _bucket_count(stored: DataFrame) -> int:
     return stored.select(BUCKETS).first()[0]
 
 
-def _touched(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows of the buckets that incoming rows fall in; other partitions aren't read."""
-    numbers = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
+def _bucket_numbers(incoming: DataFrame) -> list[int]:
+    """The buckets that incoming rows fall in."""
+    return [row[0] for row in incoming.select(BUCKET).distinct().collect()]
+
+
+def _touched(stored: DataFrame, numbers: list[int]) -> DataFrame:
+    """The stored rows of some buckets; other partitions aren't read."""
     return stored.where(F.col(BUCKET).isin(numbers))
 
 
@@ -71,7 +75,8 @@ def init_clean_table(
     """
     buckets = raw.count() // rows_per_bucket + 1
     numbered = with_numeric_version(raw)
-    posts = newest_with_author(numbered, newest_versions(numbered), users).withColumn(INCREMENT, F.lit(increment))
+    newest = newest_versions(newest_by_author(numbered))
+    posts = newest_with_author(numbered, newest, users).withColumn(INCREMENT, F.lit(increment))
     _write_buckets(with_bucket(posts, cast_long("id"), buckets), path, "static")
 
 
@@ -84,16 +89,20 @@ def merge_clean(spark: SparkSession, path: str, increment_raw: DataFrame, users:
     same ``increment`` are removed first, so replaying an increment is a no-op.
     """
     table = spark.read.parquet(path)
-    incoming = with_bucket(with_numeric_version(increment_raw), F.col(KEY), _bucket_count(table))
-    stored = _touched(table, incoming).where(F.col(INCREMENT) != increment)
+    buckets = _bucket_count(table)
+    incoming = with_bucket(with_numeric_version(increment_raw), F.col(KEY), buckets)
+    numbers = _bucket_numbers(incoming)
+    stored = _touched(table, numbers).where(F.col(INCREMENT) != increment)
     stored_v = with_numeric_version(stored)
-    newest = newest_versions(incoming.select(KEY, VERSION).unionByName(stored_v.select(KEY, VERSION)))
+    arrived = newest_by_author(incoming).select(KEY, VERSION)
+    newest = newest_versions(arrived.unionByName(stored_v.select(KEY, VERSION)))
     keep_stored = stored_v.join(newest, [KEY, VERSION], "left_semi").drop(KEY, VERSION)
     keep_incoming = newest_with_author(incoming, newest, users).withColumn(INCREMENT, F.lit(increment))
     merged = keep_stored.unionByName(keep_incoming.select(*keep_stored.columns))
     # One empty marker row per touched bucket, so a bucket whose posts all
     # vanished is still replaced; readers skip rows without an id.
-    markers = incoming.select(BUCKETS, BUCKET).distinct().select(
+    touched = F.explode(F.lit(numbers).cast("array<int>")).alias(BUCKET)
+    markers = spark.range(0, 1, 1, 1).select(F.lit(buckets).alias(BUCKETS), touched).select(
         *[
             F.col(f.name) if f.name in (BUCKETS, BUCKET) else F.lit(None).cast(f.dataType).alias(f.name)
             for f in merged.schema.fields
@@ -120,7 +129,7 @@ def merge_users(spark: SparkSession, path: str, includes: DataFrame, batch: int,
         return
     table = spark.read.parquet(path)
     incoming = with_bucket(users.withColumn("batch", F.lit(batch)), F.col("id"), _bucket_count(table))
-    kept = _touched(table, incoming).join(incoming.select("id"), "id", "left_anti")
+    kept = _touched(table, _bucket_numbers(incoming)).join(incoming.select("id"), "id", "left_anti")
     merged = kept.unionByName(incoming.select(*table.columns))
     _replace_buckets(merged, path, staging)
 

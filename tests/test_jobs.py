@@ -94,6 +94,55 @@ def test_ids_merge_as_numbers_in_any_bucket(spark):
         maintenance.merge_clean(spark, path, copies(" {} ", "2"), users, "next", f"{run}/staging-{attempt}")
         merged = maintenance.read_clean_table(spark, path).select("id", "last_modified").collect()
         assert sorted(merged) == sorted((f" {i} ", "2") for i in range(40))
+    # An increment without readable copies touches no bucket.
+    maintenance.merge_clean(spark, path, copies("none {}", "3"), users, "odd", f"{run}/staging-odd")
+    assert sorted(maintenance.read_clean_table(spark, path).select("id", "last_modified").collect()) == sorted(merged)
+
+
+def test_a_merge_reads_its_increment_three_times(spark):
+    run = tempfile.mkdtemp(prefix="skein-upsert-")
+    users = spark.createDataFrame([("a", "ann", "Ann")], "id string, username string, name string")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def copies(version):
+        rows = [{"id": str(i), "author_id": "a", "last_modified": version} for i in range(40)]
+        return spark.createDataFrame(rows, schemas.RAW_POST)
+
+    maintenance.init_clean_table(copies("1"), users, f"{run}/clean")
+    # For the buckets, for the newest versions with their authors, and for the posts.
+    increment = copies("2").mapInArrow(counted, copies("2").schema)
+    maintenance.merge_clean(spark, f"{run}/clean", increment, users, "next", f"{run}/staging")
+    assert rows_read.value == 3 * 40
+    assert maintenance.read_clean_table(spark, f"{run}/clean").where("last_modified = '2'").count() == 40
+
+
+def test_merging_copies_that_differ_in_their_author(spark):
+    # Made-up copies: ties of several authors, a repeat, and newest copies without a known author.
+    run = tempfile.mkdtemp(prefix="skein-upsert-")
+    users = spark.createDataFrame([("a", "ann", "Ann"), ("b", "bob", None)], "id string, username string, name string")
+
+    def copies(*rows):
+        return spark.createDataFrame(
+            [{"id": i, "last_modified": version, "author_id": author} for i, version, author in rows], schemas.RAW_POST
+        )
+
+    stored = copies(("1", "1", "a"), ("2", "1", "a"), ("2", "2", None), ("3", "5", "b"), ("4", "1", "a"), ("x", "9", "a"))
+    maintenance.init_clean_table(stored, users, f"{run}/clean")
+    newer = copies(
+        ("1", "3", "a"), ("1", "3", "a"), ("1", "3", "b"), ("1", "3", None), ("1", "2", "b"),
+        ("3", "4", "a"), ("4", "2", "unknown"), ("5", "1", "b"), ("6", None, "a"),
+    )
+    for attempt in range(2):
+        maintenance.merge_clean(spark, f"{run}/clean", newer, users, "next", f"{run}/staging-{attempt}")
+        merged = maintenance.read_clean_table(spark, f"{run}/clean").select("id", "last_modified", "username")
+        assert sorted(map(tuple, merged.collect())) == [
+            ("1", "3", "ann"), ("1", "3", "ann"), ("1", "3", "bob"), ("3", "5", "bob"), ("5", "1", "bob"),
+        ]
 
 
 def test_user_upsert_keeps_everyone_latest_batch_wins(spark, medium):
