all_posts_store: shuffle by id only the posts that have several copies

Symptom: each merge into the store of all posts shuffled whole posts by id, then again by date; stored posts of the dates concerned too.
Evidence: over 0.11 GB, 704 MB of shuffle were written, 6.1 times the input, though nearly all ids had a single observation.
Fix: a merge first finds the ids that have several observations, from ids alone; only their posts are shuffled by id, the others go straight to their dates. Up to 250,000 such ids are sent to all tasks; if there are more, all posts are shuffled by id as before, but once instead of twice for those that arrive.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 956 -> 935 s, shuffle 7.14 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.78 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 277 -> 174 MB; at 6 GB of input CPU 3254 -> 3106 s, shuffle 43.18 -> 27.63 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 17.09 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 554 -> 386 MB; with hot keys, at 1 GB of input CPU 976 -> 806 s, shuffle 7.15 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.77 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 277 -> 174 MB.

@@ -18,6 +18,8 @@ from skein.sinks.files import with_created_date
 _FIELDS = [name for name, _ in schemas.POST_FIELDS if name != "id"] + ["username"]
 #: Decides which of two observations of an id stays: the greatest by these, in this order.
 _ORDER = ["observed_ms", "from_batch", "like_count"]
+#: No more ids than these are sent to all tasks, which takes a few MB.
+FEW_IDS = 250_000
 
 
 def _observations(posts: DataFrame, observed_ms, from_batch: bool) -> DataFrame:
@@ -48,6 +50,20 @@ def newest(observations: DataFrame) -> DataFrame:
     return observations.groupBy("id").agg(F.max(F.struct(*_ORDER, *others)).alias("_newest")).select("id", "_newest.*")
 
 
+def newest_among(observations: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``newest``, given the ids that have several observations.
+
+    If those are few, they are sent to all tasks, and the rows of all other ids stay where they are.
+    """
+    several = repeated.count()
+    if several > FEW_IDS:
+        return newest(observations)
+    if several == 0:
+        return observations
+    once = observations.join(F.broadcast(repeated), "id", "left_anti")
+    return once.unionByName(newest(observations.join(F.broadcast(repeated), "id", "left_semi")))
+
+
 class PostStore:
     """Posts by UTC creation date under ``root``, each id once."""
 
@@ -62,18 +78,23 @@ class PostStore:
         ``staging`` is an unused folder. Only the dates of changed posts are written
         again; of all others, just ids and dates are read.
         """
-        newest(observations).write.parquet(staging)
-        arrived = self.spark.read.parquet(staging)
-        stored = self.store.read()
-        moved = stored.select("id", DATE).join(arrived.select("id"), "id", "left_semi")
-        dates = DatedStore.dates_of(arrived.select(DATE).unionByName(moved.select(DATE)))
+
+        def staged(df: DataFrame, name: str) -> DataFrame:
+            df.write.parquet(f"{staging}/{name}")
+            return self.spark.read.parquet(f"{staging}/{name}")
+
+        arrived = staged(observations, "arrived")
+        moved = self.store.read().select("id", DATE).join(arrived.select("id"), "id", "left_semi")
+        ids = staged(arrived.select("id", DATE).unionByName(moved), "ids")
+        dates = DatedStore.dates_of(ids)
         if dates:
             _, loads = self.store.snapshot()
             rows = arrived
-            # Where nothing was stored, the newest ones are those that arrived.
+            # Where nothing was stored, there is only what arrived.
             if not dates.isdisjoint(loads):
-                rows = newest(self.store.read(dates).unionByName(arrived))
-            self.store.replace(rows, dates)
+                rows = self.store.read(dates).unionByName(arrived)
+            repeated = ids.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+            self.store.replace(newest_among(rows, staged(repeated, "repeated")), dates)
 
     def posts(self, view: str | None = None) -> DataFrame:
         """Every post in its newest state, also as a SQL view if it is named."""

@@ -153,6 +153,36 @@ def test_post_store_does_not_depend_on_the_order(spark, odd):
     assert {tuple(r) for r in catalog.all_posts_store(spark, odd).collect()} == expected
 
 
+def test_post_store_shuffles_posts_of_repeated_ids_only(spark, monkeypatch):
+    # Made-up observations: repeats and ties in one load, and newer, older and redated copies in the next.
+    day = "2026-03-0{}T10:00:00.000Z"
+
+    def observed(*rows):
+        posts = [
+            {"id": i, "last_modified": ms, "created_at": at and day.format(at), "text": text, "author_id": "a"}
+            for i, ms, at, text in rows
+        ]
+        return post_store.from_clean_posts(spark.createDataFrame(posts, f"{schemas.STREAM_POST}, last_modified STRING"))
+
+    first = observed(("1", "5", 1, "a"), ("1", "5", 1, "a"), ("2", "5", 1, "b"), ("2", "5", 2, "c"), ("3", "5", 3, "d"), ("x", "5", 1, "e"))
+    second = observed(("1", "4", 2, "old"), ("3", "6", None, "new"), ("4", "1", 4, "f"), (" 4", "2", 4, "g"), ("5", None, 1, "h"))
+    for few in (post_store.FEW_IDS, 0):
+        monkeypatch.setattr(post_store, "FEW_IDS", few)
+        run = run_folder(spark, "post_store")
+        store = post_store.PostStore(spark, f"{run}/store")
+        for number, load in enumerate((first, second, second)):
+            store.merge(load, f"{run}/staging-{number}")
+        rows = store.posts().select("id", "observed_ms", "text", F.col("created_date").cast("string"))
+        assert sorted(map(tuple, rows.collect())) == [
+            (1, 5, "a", "2026-03-01"), (2, 5, "c", "2026-03-02"), (3, 6, "new", None), (4, 2, "g", "2026-03-04"),
+        ]
+    monkeypatch.undo()
+    plan = post_store.newest_among(first, spark.createDataFrame([(1,), (2,)], "id long"))._jdf.queryExecution().executedPlan()
+    others, _, repeated = plan.toString().partition("SortAggregate")
+    assert "LeftAnti" in others and "Exchange hashpartitioning" not in others
+    assert repeated.count("Exchange hashpartitioning") == 1 and "LeftSemi" in repeated
+
+
 def test_rollups_estimate_authors_of_any_span(spark):
     # Made-up posts: two hashtags share a third of their authors.
     posts = spark.range(9000).select(
