stream_references: parse each record of the topic once

Symptom: resolving references took much CPU for a small input, most of it in the stage that decodes the topic's records.
Evidence: the plan parsed the JSON of each record twice, first to drop records without a post, then again to read the post.
Fix: decode_records now yields one post or none for each record instead of filtering on the parsed post, so each value is parsed once; all jobs on topic records gain from it.
Effect: at 1 GB of input CPU 975 -> 835 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1408 -> 1111 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1009 -> 946 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -55,8 +55,9 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Records that yield a post: record coordinates plus every post field."""
-    parsed = parse_records(records)
-    return parsed.where(F.col("post").isNotNull()).select(*RECORD_COLUMNS, "post.*")
+    # A record gives one post or none. Spark would parse each value twice for a filter on the parsed post.
+    post = F.explode(F.array_compact(F.array("post"))).alias("post")
+    return parse_records(records).select(*RECORD_COLUMNS, post).select(*RECORD_COLUMNS, "post.*")
 
 
 def quarantine(records: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from skein.plans import catalog
+from skein.sources import read_table
+from skein.streaming import decode
 
 BATCH_REPORTS = [
     "clean_posts",
@@ -33,6 +35,11 @@ def test_no_python_in_batch_reports(spark, small, name):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_records_are_parsed_once(spark, small):
+    posts = decode.decode_records(read_table(spark, small, "post_records"))
+    assert sum("from_json" in step for step in _plan(posts.select("id", "author_id")).splitlines()) == 1
+
+
 def test_hashtag_report_reads_only_needed_leaves(spark, small):
     plan = _plan(catalog.hashtag_report(spark, small))
     schemas = re.findall(r"ReadSchema: (struct<[^ ]*)", plan)
